@@ -200,7 +200,8 @@ def _models_dir(spark: SparkSession, data_dir: str) -> str:
 
 def _append_run_log(spark: SparkSession, root: str, rows: list[tuple]) -> None:
     schema = "experiment string, run_id string, kind string, key string, value string"
-    spark.createDataFrame(rows, schema).write.mode("append").parquet(f"{root}/runs")
+    log = spark.createDataFrame(rows, schema).withColumn("logged_at", F.current_timestamp())
+    log.write.mode("append").parquet(f"{root}/runs")
 
 
 def train_and_select(spark: SparkSession, interactions: DataFrame, members: DataFrame, catalog: DataFrame,
