@@ -284,10 +284,14 @@ def score_windows(windows: DataFrame, model_factory: Callable[[], Callable[[np.n
                 rows, cols = np.nonzero(mask)
                 s[rows, win[rows, cols]] = -np.inf
             kk = min(k, s.shape[1])
-            part = np.argpartition(-s, kk - 1, axis=1)[:, :kk]
+            # The kk-th largest score per row; everything above it is kept, and ties at it are
+            # taken in code order, so equal scores never depend on the partition algorithm.
+            kth = np.partition(s, s.shape[1] - kk, axis=1)[:, s.shape[1] - kk]
             out_users, out_rank, out_code, out_score = [], [], [], []
             for i, uid in enumerate(pdf["user_id"].to_numpy()):
-                cand = part[i]
+                above = np.flatnonzero(s[i] > kth[i])
+                ties = np.flatnonzero(s[i] == kth[i])[: kk - len(above)]
+                cand = np.concatenate([above, ties])
                 order = np.lexsort((cand, -s[i, cand]))
                 best = cand[order]
                 best = best[np.isfinite(s[i, best])]
