@@ -71,11 +71,33 @@ def recommend(users: DataFrame, tails: DataFrame, counts: DataFrame, popularity:
     then the most popular remaining items with score 0. `exclude` holds (user_id, item_id) pairs
     that must not be recommended, such as items already seen. The fill depth per user is k plus
     that user's number of excluded items, which is always deep enough and never more."""
+    recs = recommend_models(users, tails, counts, popularity, {"_": lags}, k, exclude)
+    return recs.select("user_id", "rank", "item_id", "score")
+
+
+def recommend_models(users: DataFrame, tails: DataFrame, counts: DataFrame, popularity: DataFrame,
+                     models: dict[str, int], k: int = DEFAULT_K,
+                     exclude: DataFrame | None = None) -> DataFrame:
+    """(model, user_id, rank, item_id, score): `recommend` for several history depths at once.
+
+    `models` maps a model name to its number of lags L (0 ranks by popularity alone). The
+    (user, lag, next item) contributions are joined once for the deepest model and fanned out to
+    the models whose L covers the lag, so comparing candidates costs one plan and one pass
+    instead of one per candidate."""
+    max_lag = max(models.values())
+    grid = F.explode(F.array(*[
+        F.struct(F.lit(name).alias("model"), F.lit(int(lags)).alias("lags")) for name, lags in models.items()
+    ])).alias("m")
     users = users.select("user_id").distinct()
-    t = tails.where(F.col("d") <= lags).select("user_id", F.col("d").alias("lag"), F.col("item_id").alias("a"))
-    c = counts.where(F.col("lag") <= lags).select(F.col("item_id").alias("a"), "lag", F.col("next_item_id").alias("item_id"), "n")
-    weighted = t.join(c, ["a", "lag"]).select("user_id", "item_id", ((F.lit(lags) - F.col("lag") + 1) * F.col("n")).alias("w"))
-    scored = weighted.groupBy("user_id", "item_id").agg(F.sum("w").cast("bigint").alias("score")).where(F.col("score") > 0)
+    t = tails.where(F.col("d") <= max_lag).select("user_id", F.col("d").alias("lag"), F.col("item_id").alias("a"))
+    c = counts.where(F.col("lag") <= max_lag).select(
+        F.col("item_id").alias("a"), "lag", F.col("next_item_id").alias("item_id"), "n")
+    contributions = t.join(c, ["a", "lag"]).select("user_id", "item_id", "lag", "n", grid)
+    weighted = contributions.where(F.col("lag") <= F.col("m.lags")).select(
+        F.col("m.model").alias("model"), "user_id", "item_id",
+        ((F.col("m.lags") - F.col("lag") + 1) * F.col("n")).alias("w"))
+    scored = weighted.groupBy("model", "user_id", "item_id").agg(
+        F.sum("w").cast("bigint").alias("score")).where(F.col("score") > 0)
     scored = scored.join(users, "user_id", "left_semi")
     if exclude is not None:
         depth = users.join(exclude.groupBy("user_id").agg(F.count_distinct("item_id").alias("_s")), "user_id", "left")
@@ -84,15 +106,18 @@ def recommend(users: DataFrame, tails: DataFrame, counts: DataFrame, popularity:
         depth = users.select("user_id", F.lit(k).alias("_depth"))
     fill = depth.select("user_id", F.explode(F.sequence(F.lit(1), F.col("_depth").cast("bigint"))).alias("rank")).join(
         popularity.select("rank", "item_id"), "rank"
-    ).select("user_id", "item_id", F.lit(0).cast("bigint").alias("score"), F.lit(1).alias("_fill"),
-             F.col("rank").alias("_tie"))
-    positive = scored.select("user_id", "item_id", "score", F.lit(0).alias("_fill"), F.col("item_id").alias("_tie"))
-    fill = fill.join(positive.select("user_id", "item_id"), ["user_id", "item_id"], "left_anti")
+    ).select(grid, "user_id", "item_id", F.col("rank").alias("_tie")).select(
+        F.col("m.model").alias("model"), "user_id", "item_id", F.lit(0).cast("bigint").alias("score"),
+        F.lit(1).alias("_fill"), "_tie")
+    positive = scored.select("model", "user_id", "item_id", "score", F.lit(0).alias("_fill"),
+                             F.col("item_id").alias("_tie"))
+    fill = fill.join(positive.select("model", "user_id", "item_id"), ["model", "user_id", "item_id"], "left_anti")
     candidates = positive.unionByName(fill)
     if exclude is not None:
         candidates = candidates.join(exclude.select("user_id", "item_id"), ["user_id", "item_id"], "left_anti")
-    top = row_top_k(candidates, ["user_id"], [F.col("_fill").asc(), F.col("score").desc(), F.col("_tie").asc()], k)
-    return top.select("user_id", "rank", "item_id", "score")
+    top = row_top_k(candidates, ["model", "user_id"],
+                    [F.col("_fill").asc(), F.col("score").desc(), F.col("_tie").asc()], k)
+    return top.select("model", "user_id", "rank", "item_id", "score")
 
 
 def with_catalog(recs: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -217,7 +242,10 @@ def train_and_select(spark: SparkSession, interactions: DataFrame, members: Data
     issues = dimension_consistency(interactions, members, catalog).groupBy("column").agg(F.sum("n_rows").alias("n"))
     log_rows = [(experiment, run_id, "check", f"missing_{r['column']}", str(r["n"])) for r in issues.collect()]
     events = usable_events(interactions, catalog)
-    roles = with_roles(interaction_ordinal(events)).persist()
+    model_dir = f"{models_root}/{run_id}"
+    # The split is written once: every later step reads it instead of renumbering the histories.
+    with_roles(interaction_ordinal(events)).write.mode("overwrite").parquet(f"{model_dir}/roles")
+    roles = spark.read.parquet(f"{model_dir}/roles")
     mapping = fit_id_encoding(roles)
     train = roles.where(F.col("role") == "train")
     train_hist = train.select("user_id", "seq_no", "item_id")
@@ -228,12 +256,11 @@ def train_and_select(spark: SparkSession, interactions: DataFrame, members: Data
     val_truth = roles.where(F.col("role") == "validation").select("user_id", "item_id")
     val_tails = history_tails(train_hist, max_lag)
     seen_train = train.select("user_id", "item_id")
-    scores = {}
-    for name, lags in candidates.items():
-        recs = recommend(val_users, val_tails, counts, pop, k_select, lags, exclude=seen_train)
-        m = ranking_metrics(recs.withColumn("model", F.lit(name)), val_truth, val_users, [k_select], group="model")
-        value = m.where(F.col("metric") == "recall").first()
-        scores[name] = float(value["value"]) if value else 0.0
+    recs = recommend_models(val_users, val_tails, counts, pop, candidates, k_select, exclude=seen_train)
+    m = ranking_metrics(recs, val_truth, val_users, [k_select], group="model")
+    found = {r["model"]: float(r["value"]) for r in m.where(F.col("metric") == "recall").collect()}
+    scores = {name: found.get(name, 0.0) for name in candidates}
+    for name in candidates:
         log_rows.append((experiment, run_id, "validation", f"{name}.recall@{k_select}", repr(scores[name])))
     chosen = sorted(scores.items(), key=lambda kv: (-kv[1], kv[0]))[0][0]
     lags = candidates[chosen]
@@ -244,7 +271,6 @@ def train_and_select(spark: SparkSession, interactions: DataFrame, members: Data
     recs = recommend(test_users, history_tails(history, max(lags, 1)), counts, pop, max(ks), lags, exclude=seen)
     metrics = ranking_metrics(recs.withColumn("model", F.lit(chosen)), test_truth, test_users, ks, group="model")
     metrics = metrics.select("metric", "k", "value").persist()
-    model_dir = f"{models_root}/{run_id}"
     counts.where(F.col("lag") <= max(lags, 1)).write.mode("overwrite").parquet(f"{model_dir}/transitions")
     pop.write.mode("overwrite").parquet(f"{model_dir}/popularity")
     mapping.write.mode("overwrite").parquet(f"{model_dir}/id_mapping")
@@ -252,7 +278,6 @@ def train_and_select(spark: SparkSession, interactions: DataFrame, members: Data
                  (experiment, run_id, "artifact", "model_dir", model_dir)]
     log_rows += [(experiment, run_id, "test", f"{r['metric']}@{r['k']}", repr(r["value"])) for r in metrics.collect()]
     _append_run_log(spark, models_root, log_rows)
-    roles.unpersist()
     counts.unpersist()
     pop.unpersist()
     return metrics

@@ -93,6 +93,22 @@ def test_recommender_training_reports_bounded_metrics(spark, data_dir):
     assert runs.where("kind = 'validation'").select("key").distinct().count() == len(recommend.CANDIDATE_LAGS)
 
 
+def test_scoring_several_models_at_once_matches_one_at_a_time(spark, data_dir):
+    ordinals = interactions.load_ordinals(spark, data_dir)
+    roles = interactions.with_roles(ordinals)
+    train = roles.where("role = 'train'").select("user_id", "seq_no", "item_id")
+    users = roles.where("role = 'validation'").select("user_id")
+    counts = recommend.transition_counts(train, 3)
+    pop = recommend.item_popularity(train)
+    tails = recommend.history_tails(train, 3)
+    seen = train.select("user_id", "item_id")
+    models = {"l1": 1, "l3": 3, "pop": 0}
+    together = recommend.recommend_models(users, tails, counts, pop, models, 5, exclude=seen)
+    for name, lags in models.items():
+        alone = recommend.recommend(users, tails, counts, pop, 5, lags, exclude=seen)
+        assert _rows(together.where(F.col("model") == name).drop("model")) == _rows(alone)
+
+
 def test_sequence_scoring_matches_numpy(spark, small_dir):
     ordinals = interactions.load_ordinals(spark, small_dir)
     got = recommend.sequence_model_scoring(ordinals, k=10).collect()
