@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlake.operators.numbering import number_within
+from marketlake.plans.workspace import materialize
 from marketlake.sources.tables import read_table
 
 
@@ -105,7 +106,10 @@ def load_usable(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_ordinals(spark: SparkSession, data_dir: str) -> DataFrame:
-    return interaction_ordinal(load_usable(spark, data_dir))
+    """Numbered usable events, computed once per job: the jobs built on them use the histories
+    several times over (pairs, tails, roles), and renumbering for each use would repeat a sort of
+    the whole table."""
+    return materialize(spark, interaction_ordinal(load_usable(spark, data_dir)), "ordinals")
 
 
 def interaction_ordinal_job(spark: SparkSession, data_dir: str) -> DataFrame:

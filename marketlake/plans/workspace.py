@@ -9,7 +9,7 @@ from __future__ import annotations
 import hashlib
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -34,3 +34,15 @@ def lake_dir(spark: SparkSession, data_dir: str, explicit: str | None = None) ->
 def run_dir(spark: SparkSession, data_dir: str, job: str) -> str:
     """A fresh folder for one run of a streaming job (its checkpoint and sinks)."""
     return f"{lake_dir(spark, data_dir)}/runs/{job}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(spark: SparkSession, df: DataFrame, name: str = "staged") -> DataFrame:
+    """`df` computed once, written as a Parquet table under the shared checkpoint folder, and
+    read back.
+
+    Plans that use the result several times (self-joins, unions of branches) neither recompute
+    it nor carry its lineage, a lost executor costs a re-read rather than a recomputation, and
+    the optimizer sees the table's real size, so small results can still be broadcast."""
+    path = f"{checkpoint_root(spark)}/marketlake/staged/{name}-{uuid.uuid4().hex[:12]}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)
