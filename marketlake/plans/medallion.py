@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 
 from marketlake.functions.dates import MDY_PATTERN, parse_mdy
 from marketlake.functions.money import revenue_matches
-from marketlake.plans.workspace import lake_dir
+from marketlake.plans.workspace import lake_dir, materialize
 from marketlake.sources import lake
 from marketlake.sources.tables import SALES_SCHEMA, normalize_columns, read_sales
 
@@ -102,22 +102,29 @@ def _kept_per_order(valid: DataFrame) -> DataFrame:
     )
 
 
-def refine_silver(bronze: DataFrame) -> DataFrame:
-    """Valid lines, validated before deduplication, one per order id, typed and with date parts."""
-    kept = _kept_per_order(_valid_lines(bronze))
+def kept_lines(bronze: DataFrame) -> DataFrame:
+    """(order_id, kept): the line silver keeps for each order id, typed and as landed."""
+    return _kept_per_order(_valid_lines(bronze))
+
+
+def refine_silver(bronze: DataFrame, kept: DataFrame | None = None) -> DataFrame:
+    """Valid lines, validated before deduplication, one per order id, typed and with date parts.
+    `kept` may pass in `kept_lines(bronze)` when it was already computed."""
+    kept = kept_lines(bronze) if kept is None else kept
     rows = kept.select("order_id", *[F.col(f"kept.{c}").alias(c) for c in _DEDUPE_ORDER])
     return _with_parts(rows)
 
 
-def sales_rejects(bronze: DataFrame) -> DataFrame:
+def sales_rejects(bronze: DataFrame, kept: DataFrame | None = None) -> DataFrame:
     """Every line silver drops, with the first rule it fails; lines kept in silver are absent.
 
     Duplicates are found without a window: valid lines are counted per distinct text, and each
-    order's kept text gives up one of its copies. Copy-heavy orders are combined map-side."""
+    order's kept text gives up one of its copies. Copy-heavy orders are combined map-side.
+    `kept` may pass in `kept_lines(bronze)` when it was already computed."""
     reason = reject_reason(bronze)
     invalid = bronze.where(reason.isNotNull()).select(*SALES_COLUMNS, reason.alias("reason"))
     valid = _valid_lines(bronze)
-    kept = _kept_per_order(valid).select(
+    kept = (kept_lines(bronze) if kept is None else kept).select(
         "order_id", *[F.col(f"kept.raw_{c}").alias(f"k_{c}") for c in SALES_COLUMNS if c != "order_id"]
     )
     counted = valid.groupBy(*SALES_COLUMNS).agg(F.count(F.lit(1)).alias("_copies"))
@@ -190,10 +197,14 @@ def read_bronze(spark: SparkSession, lake_root: str, fmt: str = "parquet") -> Da
 
 def build_silver(spark: SparkSession, lake_root: str, fmt: str = "parquet",
                  target_file_bytes: int = 128 * 1024 * 1024) -> str:
-    """Refine bronze into silver, quarantine the dropped lines, then compact silver."""
+    """Refine bronze into silver, quarantine the dropped lines, then compact silver.
+
+    The line kept per order is chosen once and staged, so silver and the quarantine share one
+    shuffle of bronze by order id."""
     bronze = read_bronze(spark, lake_root, fmt)
-    lake.overwrite_table(refine_silver(bronze), f"{lake_root}/{SILVER}", fmt=fmt)
-    lake.overwrite_table(sales_rejects(bronze), f"{lake_root}/{REJECTS}", fmt=fmt)
+    kept = materialize(spark, kept_lines(bronze), "silver_kept")
+    lake.overwrite_table(refine_silver(bronze, kept), f"{lake_root}/{SILVER}", fmt=fmt)
+    lake.overwrite_table(sales_rejects(bronze, kept), f"{lake_root}/{REJECTS}", fmt=fmt)
     return lake.compact_table(spark, f"{lake_root}/{SILVER}", target_bytes=target_file_bytes, fmt=fmt)
 
 

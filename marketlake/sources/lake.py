@@ -94,9 +94,21 @@ def overwrite_table(df: DataFrame, table_dir: str, partition_by: Sequence[str] =
     return target
 
 
-def _content_bytes(spark: SparkSession, path: str) -> int:
+def _data_files_per_dir(spark: SparkSession, path: str) -> dict[str, tuple[int, int]]:
+    """(file count, bytes) of data files per directory under `path`, from file-system metadata;
+    markers and hidden files are left out."""
     fs, jpath, _ = _hadoop(spark, path)
-    return int(fs.getContentSummary(jpath).getLength())
+    out: dict[str, tuple[int, int]] = {}
+    files = fs.listFiles(jpath, True)
+    while files.hasNext():
+        status = files.next()
+        name = status.getPath().getName()
+        if name.startswith(("_", ".")):
+            continue
+        parent = status.getPath().getParent().toString()
+        n, size = out.get(parent, (0, 0))
+        out[parent] = (n + 1, size + status.getLen())
+    return out
 
 
 def compact_table(spark: SparkSession, table_dir: str, partition_by: Sequence[str] = (),
@@ -105,12 +117,16 @@ def compact_table(spark: SparkSession, table_dir: str, partition_by: Sequence[st
 
     The file count comes from the stored size, read from file-system metadata rather than by
     scanning rows. Partitioned tables are clustered by their partition columns so that each
-    partition directory receives few files."""
+    partition directory receives few files. When no directory holds more files than its size
+    needs, the table is already compact and is left as it is."""
     if fmt == "delta":
         _delta().forPath(spark, table_dir).optimize().executeCompaction()
         return table_dir
     source = current_path(spark, table_dir)
-    n_files = max(1, math.ceil(_content_bytes(spark, source) / target_bytes))
+    layout = _data_files_per_dir(spark, source)
+    if all(n <= max(1, math.ceil(size / target_bytes)) for n, size in layout.values()):
+        return source
+    n_files = max(1, math.ceil(sum(size for _, size in layout.values()) / target_bytes))
     df = spark.read.parquet(source)
     if partition_by:
         df = df.repartition(n_files, *partition_by)
