@@ -27,7 +27,7 @@ from marketlake.operators.numbering import number_rows
 from marketlake.operators.topk import row_top_k
 from marketlake.plans.interactions import dimension_consistency, load_ordinals, with_roles
 from marketlake.plans.sequences import fit_id_encoding, prediction_windows
-from marketlake.plans.workspace import lake_dir, materialize
+from marketlake.plans.workspace import lake_dir
 from marketlake.sources.tables import read_table
 
 DEFAULT_LAGS = 3
@@ -111,11 +111,8 @@ def recommend_models(users: DataFrame, tails: DataFrame, counts: DataFrame, popu
         F.lit(1).alias("_fill"), "_tie")
     positive = scored.select("model", "user_id", "item_id", "score", F.lit(0).alias("_fill"),
                              F.col("item_id").alias("_tie"))
-    # An item that scores and is also popular enough to fill keeps only its scored row. One
-    # aggregate does this, so the scored branch is computed once rather than again for an anti-join.
-    best = positive.unionByName(fill).groupBy("model", "user_id", "item_id").agg(
-        F.min(F.struct("_fill", "score", "_tie")).alias("_b"))
-    candidates = best.select("model", "user_id", "item_id", "_b._fill", "_b.score", "_b._tie")
+    fill = fill.join(positive.select("model", "user_id", "item_id"), ["model", "user_id", "item_id"], "left_anti")
+    candidates = positive.unionByName(fill)
     if exclude is not None:
         candidates = candidates.join(exclude.select("user_id", "item_id"), ["user_id", "item_id"], "left_anti")
     top = row_top_k(candidates, ["model", "user_id"],
@@ -253,8 +250,8 @@ def train_and_select(spark: SparkSession, interactions: DataFrame, members: Data
     train = roles.where(F.col("role") == "train")
     train_hist = train.select("user_id", "seq_no", "item_id")
     max_lag = max(candidates.values()) or 1
-    counts = materialize(spark, transition_counts(train_hist, max_lag), "transitions")
-    pop = materialize(spark, item_popularity(train_hist), "popularity")
+    counts = transition_counts(train_hist, max_lag).persist()
+    pop = item_popularity(train_hist).persist()
     val_users = roles.where(F.col("role") == "validation").select("user_id")
     val_truth = roles.where(F.col("role") == "validation").select("user_id", "item_id")
     val_tails = history_tails(train_hist, max_lag)
@@ -281,6 +278,8 @@ def train_and_select(spark: SparkSession, interactions: DataFrame, members: Data
                  (experiment, run_id, "artifact", "model_dir", model_dir)]
     log_rows += [(experiment, run_id, "test", f"{r['metric']}@{r['k']}", repr(r["value"])) for r in metrics.collect()]
     _append_run_log(spark, models_root, log_rows)
+    counts.unpersist()
+    pop.unpersist()
     return metrics
 
 
