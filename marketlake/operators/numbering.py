@@ -16,6 +16,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from marketlake.plans.workspace import materialize
+
 
 def _as_col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -28,12 +30,14 @@ def number_within(df: DataFrame, group_cols: Sequence[str], order_by: Sequence[s
     unspecified order. With no group columns the numbering runs over the whole frame."""
     group_cols = list(group_cols)
     sort_keys = [_as_col(g) for g in group_cols] + [_as_col(o) for o in order_by]
-    tagged = (
+    # Written once: range bounds are sampled, so two evaluations could deal the rows out differently
+    # and the counts would not belong to the positions.
+    tagged = materialize(df.sparkSession, (
         df.repartitionByRange(*sort_keys)
         .sortWithinPartitions(*sort_keys)
         .withColumn("_nw_part", F.spark_partition_id())
         .withColumn("_nw_pos", F.monotonically_increasing_id())
-    )
+    ), "numbered")
     counts = tagged.groupBy("_nw_part", *group_cols).agg(
         F.count(F.lit(1)).alias("_nw_n"), F.min("_nw_pos").alias("_nw_first")
     )
