@@ -22,6 +22,13 @@ def _hook(links: DataFrame, to_larger: bool) -> DataFrame:
         root.select("node", "root"))
 
 
+def _all_on_roots(links: DataFrame) -> bool:
+    """Whether every node has one link, to a node without any."""
+    counted = links.select(F.col("a").alias("node"), F.lit(1).alias("up")).union(
+        links.select("b", F.lit(0)).distinct()).groupBy("node").agg(F.sum("up").alias("up"), F.count("*").alias("n"))
+    return counted.where("up > 1 OR (up = 1 AND n > 1)").isEmpty()
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """`node` and `component`, the smallest node that can be reached from it, for every node of the
     undirected `links` (a, b).
@@ -31,12 +38,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     written to shared storage, so a lost executor costs no more than a round."""
     spark = links.sparkSession
     links = links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a <> b").distinct()
-    links, before = materialize(spark, links, "links"), None
-    while True:
-        state = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if state == before:
-            break
-        before = state
+    links = materialize(spark, links, "links")
+    while not _all_on_roots(links):
         hooked = _hook(links, to_larger=True).where("a <> b").distinct()
         links = materialize(spark, _hook(hooked, to_larger=False).where("a <> b").distinct(), "links")
     return links.select(F.col("a").alias("node"), F.col("b").alias("component")).union(

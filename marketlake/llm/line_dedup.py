@@ -10,23 +10,28 @@ Everything is a DataFrame operation. Texts are not shuffled to find repeated lin
 
 from __future__ import annotations
 
+from random import Random
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketlake.llm.components import connected_components
+from marketlake.llm.joins import broadcast_if_small
 from marketlake.plans.workspace import materialize
 from marketlake.sources.tables import read_table
 
 #: Lines are similar from this Jaccard similarity of their shingles on.
 SIMILARITY = 0.8
-#: Two hashes in each band. At the similarity above, 8 bands find 99.97 % of the pairs.
-BANDS = 8
-#: 12 characters from the start of a word, or from any character of scripts written without spaces.
-SHINGLE = r"(?s)(?:(?<!\S)|(?=[฀-๿぀-ヿ㐀-鿿]))(?=(\S.{0,11}))"
+#: At the similarity above, 8 bands of 3 hashes find 99.7 % of the pairs, at 0.9 all but one in a million.
+#: Lines with few common shingles seldom agree in 3.
+BANDS, ROWS = 8, 3
+#: 12 characters from the start of each run of ASCII characters and from each other character, so
+#: scripts written without spaces have shingles too.
+SHINGLE = r"(?s)(?=(\S.{0,11}))(?:[!-~]++|\S)"
 
 
-def shingle_hashes(line: Column) -> Column:
-    return F.array_distinct(F.transform(F.regexp_extract_all(line, F.lit(SHINGLE), F.lit(1)), lambda s: F.hash(s)))
+def shingles(line: Column) -> Column:
+    return F.regexp_extract_all(line, F.lit(SHINGLE), F.lit(1))
 
 
 def _lines(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
@@ -40,19 +45,21 @@ def _lines(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
 def similar_lines(lines: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """Links (a, b) between the keys of similar lines, in which all similar lines are connected."""
     spark = lines.sparkSession
-    # Flipping the leading bits in a different way for each hash function makes another order.
-    orders = [F.min(F.col("shingle").bitwiseXOR(F.lit((i << 28) - (1 << 31)).cast("int"))).alias(f"m{i}")
-              for i in range(2 * BANDS)]
-    signatures = lines.select("key", F.explode(shingle_hashes(F.col("line"))).alias("shingle")).groupBy("key").agg(*orders)
+    # Multiplied by an odd number, modulo 2**32, the hashes of the shingles come in another order.
+    odd = [2 * Random(i).getrandbits(30) + 1 for i in range(BANDS * ROWS)]
+    orders = [F.min(F.shiftright((F.col("shingle") * F.lit(m)).bitwiseAND(F.lit(2**32 - 1)), 1).cast("int")).alias(f"m{i}")
+              for i, m in enumerate(odd)]
+    signatures = lines.select("key", F.explode(shingles(F.col("line"))).alias("shingle")).select(
+        "key", F.hash("shingle").cast("bigint").bitwiseAND(F.lit(2**32 - 1)).alias("shingle")).groupBy("key").agg(*orders)
     bands = signatures.select("key", F.explode(F.array(*[
-        F.xxhash64(F.lit(i), f"m{2 * i}", f"m{2 * i + 1}") for i in range(BANDS)])).alias("band"))
+        F.xxhash64(F.lit(i), *[f"m{ROWS * i + r}" for r in range(ROWS)]) for i in range(BANDS)])).alias("band"))
     # Each line meets the first of its band, so a band with many lines makes no more pairs than lines.
     pairs = materialize(spark, bands.withColumn("first", F.min("key").over(Window.partitionBy("band"))).where(
         "key <> first").select(F.col("first").alias("a"), F.col("key").alias("b")).distinct(), "line-pairs")
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct()
-    shingles = materialize(spark, lines.join(wanted, "key", "left_semi").groupBy("key").agg(
-        F.first("line").alias("line")).select("key", shingle_hashes(F.col("line")).alias("shingles")), "line-shingles")
-    a, b = (shingles.select(F.col("key").alias(c), F.col("shingles").alias(f"{c}_shingles")) for c in "ab")
+    wanted = materialize(spark, pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct(), "compared-lines")
+    sets = materialize(spark, lines.join(broadcast_if_small(wanted), "key", "left_semi").dropDuplicates(["key"]).select(
+        "key", F.array_distinct(shingles(F.col("line"))).alias("shingles")), "line-shingles")
+    a, b = (sets.select(F.col("key").alias(c), F.col("shingles").alias(f"{c}_shingles")) for c in "ab")
     shared = F.size(F.array_intersect("a_shingles", "b_shingles"))
     return pairs.join(a, "a").join(b, "b").where(
         shared >= similarity * (F.size("a_shingles") + F.size("b_shingles") - shared)).select("a", "b")

@@ -14,14 +14,16 @@ full. A group of copies therefore costs as many comparisons as it has members, n
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketlake.llm.components import connected_components
+from marketlake.llm.joins import broadcast_if_small
 from marketlake.plans.workspace import materialize
 from marketlake.sources.tables import read_table
 
@@ -32,10 +34,11 @@ PERCENT = 75
 BUCKETS = 1 << 18
 #: Sets that one task compares with a document at once.
 TREE_SETS = 1000
-_CHUNK_BYTES = 1 << 21
+#: Texts are hashed together up to this size, which keeps the arrays in the processor's cache.
+_CHUNK_BYTES = 1 << 18
 
-_LOWER = np.arange(256, dtype=np.uint64)
-_LOWER[65:91] += 32
+_LETTERS = np.arange(1, 257, dtype=np.uint64)
+_LETTERS[65:91] += 32
 _SPACE = np.zeros(256, dtype=bool)
 _SPACE[[32, 9, 10, 11, 12, 13]] = True
 _FACTORS = np.random.default_rng(5).integers(1, 2**63, 64, dtype=np.uint64) | np.uint64(1)
@@ -48,23 +51,24 @@ def _mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def _powers(n: int) -> np.ndarray:
-    return np.multiply.accumulate(np.r_[np.uint64(1), np.full(max(n - 1, 0), _FACTORS[0], np.uint64)])
+@lru_cache(maxsize=2)
+def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
+    """The powers of a factor and of its inverse, modulo 2**64."""
+    factor = int(_FACTORS[0])
+    return tuple(np.multiply.accumulate(np.r_[np.uint64(1), np.full(size, f, np.uint64)]) for f in (factor, pow(factor, -1, 2**64)))
 
 
 def _word_hashes(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """(start, hash) of each word in UTF-8 bytes, A-Z in lower case."""
-    space = _SPACE[data]
-    edges = np.flatnonzero(np.diff(np.r_[True, space, True].astype(np.int8)))
+    """(start, hash) of each word in UTF-8 bytes, A-Z in lower case. The hash is a polynomial of the
+    word's bytes, taken from running sums over all of them."""
+    space = np.ones(len(data) + 2, bool)
+    space[1:-1] = _SPACE[data]
+    edges = np.flatnonzero(space[1:] != space[:-1])
     starts, ends = edges[::2], edges[1::2]
-    if not len(starts):
-        return starts, np.empty(0, np.uint64)
-    letters = np.flatnonzero(~space)
-    lengths = ends - starts
-    first = np.r_[0, np.cumsum(lengths)[:-1]]
-    place = np.arange(len(letters)) - np.repeat(first, lengths)
-    sums = np.add.reduceat((_LOWER[data[letters]] + np.uint64(1)) * _powers(int(lengths.max()))[place], first)
-    return starts, _mix(sums + lengths.astype(np.uint64) * _FACTORS[1])
+    up, down = _powers(max(2 * _CHUNK_BYTES, 1 << len(data).bit_length()))
+    sums = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum(_LETTERS[data] * up[:len(data)], out=sums[1:])
+    return starts, _mix((sums[ends] - sums[starts]) * down[starts])
 
 
 def ngram_sets(texts: pa.Array, words: int = WORDS) -> Iterator[np.ndarray]:
@@ -89,7 +93,8 @@ def ngram_sets(texts: pa.Array, words: int = WORDS) -> Iterator[np.ndarray]:
         grams = _mix(grams)
         for a, b in zip(bounds, bounds[1:]):
             if b - a >= words:
-                yield np.unique(grams[a:b - words + 1])
+                own = np.sort(grams[a:b - words + 1])
+                yield own[np.r_[True, own[1:] != own[:-1]]]
             elif b > a:
                 short = (hashes[a:b] * _FACTORS[32:32 + b - a]).sum(dtype=np.uint64) + np.uint64(b - a)
                 yield _mix(np.array([short]))
@@ -100,8 +105,8 @@ def ngram_sets(texts: pa.Array, words: int = WORDS) -> Iterator[np.ndarray]:
 
 def _set_id(grams: np.ndarray) -> int:
     """A hash of the whole set; equal sets have equal ids."""
-    total = _mix(grams ^ _FACTORS[60]).sum(dtype=np.uint64, keepdims=True) + _FACTORS[61:62] * np.uint64(len(grams))
-    return int(_mix(total).view(np.int64)[0])
+    total = grams.sum(keepdims=True) * _FACTORS[60] + np.bitwise_xor.reduce(grams, keepdims=True) * _FACTORS[61]
+    return int(_mix(total + np.uint64(len(grams))).view(np.int64)[0])
 
 
 def _bucket(grams: np.ndarray) -> np.ndarray:
@@ -150,33 +155,36 @@ def tree_matches(probe: np.ndarray, sets: list[np.ndarray]) -> list[int]:
 
 
 def _map_sets(docs: DataFrame, schema: str, rows) -> DataFrame:
-    """Apply `rows` to the (id, n-gram set) pairs of each batch of `docs` (id, text)."""
+    """Apply `rows` to the batches of `docs`, each with the n-gram sets of its column `text`."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield from rows((batch.column("id"), ngram_sets(batch.column("text"))) for batch in batches)
+        yield from rows((batch, ngram_sets(batch.column("text"))) for batch in batches)
 
     return docs.mapInArrow(run, schema)
 
 
 def _set_table(docs: DataFrame) -> DataFrame:
-    def rows(batches):
-        for ids, sets in batches:
-            pairs = [(_set_id(s), len(s)) for s in sets]
-            yield pa.record_batch([ids, pa.array([p[0] for p in pairs], pa.int64()),
-                                   pa.array([p[1] for p in pairs], pa.int64())], ["id", "set", "n"])
-
-    return _map_sets(docs, "id bigint, set bigint, n bigint", rows)
+    """`id`, `set` and `n` (its size) of each document, and in further rows, with a `bucket`, how many
+    n-grams `n` fall into it."""
+    names = ["id", "set", "n", "bucket"]
 
-
-def _bucket_loads(docs: DataFrame) -> np.ndarray:
     def rows(batches):
         counts = np.zeros(BUCKETS, np.int64)
-        for _, sets in batches:
+        for batch, sets in batches:
+            keys, sizes = [], []
             for s in sets:
+                keys.append(_set_id(s))
+                sizes.append(len(s))
                 np.add.at(counts, _bucket(s), 1)
+            yield pa.record_batch([batch.column("id"), pa.array(keys, pa.int64()), pa.array(sizes, pa.int64()), pa.nulls(len(keys), pa.int32())], names)
         used = np.flatnonzero(counts)
-        yield pa.record_batch([pa.array(used), pa.array(counts[used])], ["bucket", "n"])
+        none = pa.nulls(len(used), pa.int64())
+        yield pa.record_batch([none, none, pa.array(counts[used]), pa.array(used, pa.int32())], names)
 
-    counts = _map_sets(docs, "bucket bigint, n bigint", rows).groupBy("bucket").agg(F.sum("n").alias("n")).toPandas()
+    return _map_sets(docs, "id bigint, set bigint, n bigint, bucket int", rows)
+
+
+def _bucket_loads(table: DataFrame) -> np.ndarray:
+    counts = table.where("bucket IS NOT NULL").groupBy("bucket").agg(F.sum("n").alias("n")).toPandas()
     loads = np.zeros(BUCKETS, np.int64)
     loads[counts.bucket] = counts.n
     return loads
@@ -207,60 +215,66 @@ def _first_grams(docs: DataFrame, loads: np.ndarray) -> DataFrame:
     return _map_sets(docs, "gram bigint, set bigint, n int, place int", rows)
 
 
-def _members(docs: DataFrame, table: DataFrame, wanted: DataFrame, loads: np.ndarray) -> DataFrame:
-    """`set` and `grams` (in reverse global order) of the wanted sets, from one document of each."""
-    def rows(batches):
-        for _, sets in batches:
-            found = [(_set_id(s), _ordered(s, loads)[::-1].view(np.int64)) for s in sets]
-            yield pa.record_batch([pa.array([f[0] for f in found], pa.int64()),
-                                   pa.array([f[1] for f in found], pa.list_(pa.int64()))], ["set", "grams"])
-
-    ids = table.join(wanted, "set", "left_semi").groupBy("set").agg(F.min("id").alias("id")).select("id").distinct()
-    return _map_sets(docs.join(ids, "id", "left_semi"), "set bigint, grams array<bigint>", rows).dropDuplicates(["set"])
-
-
-def _linked(pairs: DataFrame, members: DataFrame) -> DataFrame:
-    """The pairs (a, b) of sets that link. Every `a` is looked up in the prefix trees of those it faces."""
+def _linked(pairs: DataFrame, docs: DataFrame, table: DataFrame, loads: np.ndarray) -> DataFrame:
+    """The pairs (a, b) of sets that link. Every `a` is looked up in the prefix trees of those it faces.
+    The n-grams are taken again from one document of each set."""
     spark = pairs.sparkSession
     pairs = materialize(spark, pairs, "pairs")
     tasks = 1 + pairs.count() // TREE_SETS
     trees = pairs.groupBy("a").agg(F.ceil(F.count("*") / TREE_SETS).alias("trees"))
-    faced = pairs.join(trees, "a").withColumn("tree", F.pmod(F.xxhash64("b"), F.col("trees"))).withColumn(
-        "task", F.pmod(F.xxhash64("a", "tree"), F.lit(tasks)))
-    leaves = faced.join(members, F.col("b") == F.col("set")).select("task", "a", "tree", "b", "grams")
-    probes = faced.select("task", "a", "tree").distinct().join(members, F.col("a") == F.col("set")).select(
-        "task", "a", "tree", F.lit(None).cast("bigint").alias("b"), "grams")
+    leaves = pairs.join(trees, "a").select("a", F.pmod(F.xxhash64("b"), F.col("trees")).alias("tree"), "b")
+    # The probe of a tree is the row without a `b`.
+    rows = leaves.union(leaves.select("a", "tree", F.lit(None).cast("bigint")).distinct()).select(
+        F.coalesce("b", "a").alias("set"), "a", "b", F.pmod(F.xxhash64("a", "tree"), F.lit(tasks)).alias("task"), "tree")
+    ids = table.groupBy("set").agg(F.min("id").alias("id"))
+    rows = materialize(spark, rows.join(ids, "set"), "tree-rows")
+    compared = materialize(spark, rows.select("id").distinct(), "compared")
+
+    def with_grams(batches):
+        for batch, sets in batches:
+            # An id may stand for several texts; only that of the wanted set counts.
+            kept = [(i, _ordered(s, loads)[::-1].view(np.int64)) for i, (s, key) in enumerate(zip(sets, batch.column("set").to_pylist()))
+                    if _set_id(s) == key]
+            if kept:
+                part = batch.select(["task", "a", "tree", "b"]).take(pa.array([k[0] for k in kept]))
+                yield pa.record_batch([*part.columns, pa.array([k[1] for k in kept], pa.list_(pa.int64()))], [*part.schema.names, "grams"])
 
     def compare(rows: pd.DataFrame) -> pd.DataFrame:
         found = []
         for (a, _), group in rows.groupby(["a", "tree"]):
             probe = group.b.isna()
             leaf = group[~probe]
-            sets = list(leaf.grams)
-            found += [(a, int(leaf.b.iloc[i])) for i in tree_matches(group.grams[probe].iloc[0], sets)]
+            found += [(a, int(leaf.b.iloc[i])) for i in tree_matches(group.grams[probe].iloc[0], list(leaf.grams))]
         return pd.DataFrame({"a": [f[0] for f in found], "b": [f[1] for f in found]}, dtype="int64")
 
+    texts = docs.join(broadcast_if_small(compared), "id", "left_semi").join(rows, "id")
+    sets = _map_sets(texts, "task bigint, a bigint, tree bigint, b bigint, grams array<bigint>", with_grams)
     # Set ids don't fit a float, which pandas would use for a column with nulls.
-    both = leaves.union(probes).withColumn("b", F.col("b").cast("string"))
-    return materialize(spark, both.groupBy("task").applyInPandas(compare, "a bigint, b bigint"), "links")
+    found = sets.withColumn("b", F.col("b").cast("string")).groupBy("task").applyInPandas(compare, "a bigint, b bigint")
+    return materialize(spark, found, "links")
+
+
+def _can_link(x: str, y: str) -> Column:
+    """Whether two sets can link if this is the first n-gram that they share: the shorter rest, with the
+    n-gram, must be long enough."""
+    rest = F.least(F.expr(f"{x}.n - {x}.place"), F.expr(f"{y}.n - {y}.place"))
+    return rest * (100 + PERCENT) >= PERCENT * F.expr(f"{x}.n + {y}.n")
 
 
 def _apart(shared: DataFrame, groups: DataFrame) -> DataFrame:
     """Pairs of sets from different groups that share an n-gram and could link by their sizes and by
     how many n-grams follow it. Sets of the group that has most of an n-gram's sets only meet the
     others, so a large group isn't paired with itself."""
-    rows = materialize(shared.sparkSession, shared.join(groups, F.col("set") == F.col("node"), "left").select(
-        "gram", "set", "n", "place", F.coalesce("component", "set").alias("group")).distinct(), "grouped")
+    rows = materialize(shared.sparkSession, shared.join(groups, F.col("own.set") == F.col("node"), "left").select(
+        "gram", "own", F.coalesce("component", "own.set").alias("group")), "grouped")
     largest = (
         rows.groupBy("gram", "group").agg(F.count("*").alias("sets"))
         .groupBy("gram").agg(F.max_by("group", "sets").alias("main"), F.count("*").alias("groups"))
         .where("groups > 1").select("gram", "main"))
-    few = rows.join(largest, "gram").where(F.col("group") != F.col("main")).alias("x")
-    many = rows.join(largest.select("gram"), "gram", "left_semi").alias("y")
-    reach = F.least(F.expr("x.n - x.place"), F.expr("y.n - y.place"))
-    return few.join(many, F.expr("x.gram = y.gram AND x.group <> y.group")).where(
-        reach * (100 + PERCENT) >= PERCENT * F.expr("x.n + y.n")).select(
-        F.expr("least(x.set, y.set)").alias("a"), F.expr("greatest(x.set, y.set)").alias("b")).distinct()
+    few = rows.join(largest, "gram").where("group <> main").select("gram", F.col("own").alias("x"), F.col("group").alias("x_group"))
+    many = rows.join(largest, "gram", "left_semi").select("gram", F.col("own").alias("y"), F.col("group").alias("y_group"))
+    return few.join(many, "gram").where("x_group <> y_group").where(_can_link("x", "y")).select(
+        F.least("x.set", "y.set").alias("a"), F.greatest("x.set", "y.set").alias("b")).distinct()
 
 
 def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -274,17 +288,18 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     spark = docs.sparkSession
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.coalesce(text_col, F.lit("")).alias("text"))
     table = materialize(spark, _set_table(rows), "sets")
-    loads = _bucket_loads(rows)
+    loads = _bucket_loads(table)
+    table = table.where("bucket IS NULL").drop("bucket")
     same_gram = Window.partitionBy("gram")
-    shared = materialize(spark, _first_grams(rows, loads).withColumns({
-        "first": F.min("set").over(same_gram), "last": F.max("set").over(same_gram),
-    }).where("first <> last").drop("last"), "shared-grams")
-    members = materialize(spark, _members(rows, table, shared.select("set").distinct(), loads), "members")
+    shared = materialize(spark, _first_grams(rows, loads).select("gram", F.struct("set", "n", "place").alias("own")).withColumns({
+        "first": F.min("own").over(same_gram), "last": F.max("own.set").over(same_gram),
+    }).where("first.set <> last").drop("last"), "shared-grams")
 
-    stars = shared.where("set <> first").select(F.col("first").alias("a"), F.col("set").alias("b")).distinct()
-    links = _linked(stars, members)
+    stars = materialize(spark, shared.where("own.set <> first.set").where(_can_link("first", "own")).select(
+        F.col("first.set").alias("a"), F.col("own.set").alias("b")).distinct(), "stars")
+    links = _linked(stars, rows, table, loads)
     rest = _apart(shared, connected_components(links)).join(stars, ["a", "b"], "left_anti")
-    groups = connected_components(links.union(_linked(rest, members)))
+    groups = connected_components(links.union(_linked(rest, rows, table, loads)))
 
     grouped = table.join(groups, F.col("set") == F.col("node"), "left").select(
         "id", "n", F.coalesce("component", "set").alias("group"))
