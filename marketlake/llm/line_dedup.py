@@ -39,7 +39,7 @@ def _lines(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     return (
         docs.where(F.col(id_col).isNotNull())
         .select(F.col(id_col).alias("id"), F.posexplode(F.split(text_col, "\n")).alias("line_no", "line"))
-        .where(F.col("line").rlike(r"\S")).withColumn("key", F.xxhash64("line")))
+        .where(F.btrim("line", F.lit(" \t\r\v\f")) != "").withColumn("key", F.xxhash64("line")))
 
 
 def similar_lines(lines: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
@@ -93,7 +93,7 @@ def dedup_lines(docs: DataFrame, similarity: float = SIMILARITY, id_col: str = "
     out = [text.alias(c) if c == text_col else F.col(c) for c in kept]
     if removed_col:
         out.append(F.greatest(F.size("r_lines"), F.lit(0)).alias(removed_col))
-    return docs.select(*kept).join(removed, F.col(id_col) == F.col("r_id"), "left").select(*out)
+    return docs.select(*kept).join(removed.hint("shuffle_hash"), F.col(id_col) == F.col("r_id"), "left").select(*out)
 
 
 def unique_lines_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,9 +6,9 @@ one are compared. Comparisons run in a prefix tree: the sets that face a documen
 their common beginnings, overlaps with a beginning are counted once for all sets that have it, and a
 branch is left as soon as its remaining length can't reach the similarity.
 
-Links are only needed between groups that are not connected yet. Most documents are first compared
-with one representative of those they meet, and just what these links leave apart is compared in
-full. A group of copies therefore costs as many comparisons as it has members, not their square.
+Links are only needed between groups that are not connected yet. Documents are first compared with
+one representative of those they meet, then with a few more, and just what these links leave apart
+is compared in full. A group of copies therefore costs as many comparisons as it has members, not their square.
 """
 
 from __future__ import annotations
@@ -34,6 +34,8 @@ PERCENT = 75
 BUCKETS = 1 << 18
 #: Sets that one task compares with a document at once.
 TREE_SETS = 1000
+#: Sets of a group that one outside it is compared with before it meets the whole group.
+MEETINGS = 8
 #: Texts are hashed together up to this size, which keeps the arrays in the processor's cache.
 _CHUNK_BYTES = 1 << 18
 
@@ -261,18 +263,23 @@ def _can_link(x: str, y: str) -> Column:
     return rest * (100 + PERCENT) >= PERCENT * F.expr(f"{x}.n + {y}.n")
 
 
-def _apart(shared: DataFrame, groups: DataFrame) -> DataFrame:
-    """Pairs of sets from different groups that share an n-gram and could link by their sizes and by
-    how many n-grams follow it. Sets of the group that has most of an n-gram's sets only meet the
-    others, so a large group isn't paired with itself."""
+def _apart(shared: DataFrame, groups: DataFrame, full: bool) -> DataFrame:
+    """Pairs of sets from different groups that share an n-gram and can link. For each n-gram, sets of
+    the group with most of its sets only meet the others, so a large group isn't paired with itself.
+    Unless `full`, the others meet just one set of that group, which differs between n-grams."""
     rows = materialize(shared.sparkSession, shared.join(groups, F.col("own.set") == F.col("node"), "left").select(
         "gram", "own", F.coalesce("component", "own.set").alias("group")), "grouped")
     largest = (
         rows.groupBy("gram", "group").agg(F.count("*").alias("sets"))
         .groupBy("gram").agg(F.max_by("group", "sets").alias("main"), F.count("*").alias("groups"))
         .where("groups > 1").select("gram", "main"))
-    few = rows.join(largest, "gram").where("group <> main").select("gram", F.col("own").alias("x"), F.col("group").alias("x_group"))
-    many = rows.join(largest, "gram", "left_semi").select("gram", F.col("own").alias("y"), F.col("group").alias("y_group"))
+    rows = rows.join(largest, "gram")
+    few = rows.where("group <> main").select("gram", F.col("own").alias("x"), F.col("group").alias("x_group"))
+    many = rows.select("gram", F.col("own").alias("y"), F.col("group").alias("y_group"), "main")
+    if not full:
+        turn = F.xxhash64("y.set", F.pmod("gram", F.lit(MEETINGS)))
+        many = many.where("y_group = main").groupBy("gram", "y_group").agg(F.min(F.struct(turn, "y")).alias("m")).select(
+            "gram", "m.y", "y_group")
     return few.join(many, "gram").where("x_group <> y_group").where(_can_link("x", "y")).select(
         F.least("x.set", "y.set").alias("a"), F.greatest("x.set", "y.set").alias("b")).distinct()
 
@@ -298,8 +305,10 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     stars = materialize(spark, shared.where("own.set <> first.set").where(_can_link("first", "own")).select(
         F.col("first.set").alias("a"), F.col("own.set").alias("b")).distinct(), "stars")
     links = _linked(stars, rows, table, loads)
-    rest = _apart(shared, connected_components(links)).join(stars, ["a", "b"], "left_anti")
-    groups = connected_components(links.union(_linked(rest, rows, table, loads)))
+    for full in (False, True):
+        rest = _apart(shared, connected_components(links), full).join(stars, ["a", "b"], "left_anti")
+        links = links.union(_linked(rest, rows, table, loads))
+    groups = connected_components(links)
 
     grouped = table.join(groups, F.col("set") == F.col("node"), "left").select(
         "id", "n", F.coalesce("component", "set").alias("group"))
