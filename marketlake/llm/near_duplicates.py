@@ -218,18 +218,23 @@ def _first_grams(docs: DataFrame, loads: np.ndarray) -> DataFrame:
 
 
 def _linked(pairs: DataFrame, docs: DataFrame, table: DataFrame, loads: np.ndarray) -> DataFrame:
-    """The pairs (a, b) of sets that link. Every `a` is looked up in the prefix trees of those it faces.
+    """The pairs (a, b) of sets that link. Every `a` is looked up in a prefix tree of those it faces.
     The n-grams are taken again from one document of each set."""
     spark = pairs.sparkSession
     pairs = materialize(spark, pairs, "pairs")
-    tasks = 1 + pairs.count() // TREE_SETS
+    # Sets that meet each other directly or through others make a block, and are sent there once. A
+    # block that is too large is split into the trees of each `a`.
+    nodes = connected_components(pairs)
+    sizes = nodes.groupBy("component").agg(F.count("*").alias("sets"))
     trees = pairs.groupBy("a").agg(F.ceil(F.count("*") / TREE_SETS).alias("trees"))
-    leaves = pairs.join(trees, "a").select("a", F.pmod(F.xxhash64("b"), F.col("trees")).alias("tree"), "b")
-    # The probe of a tree is the row without a `b`.
-    rows = leaves.union(leaves.select("a", "tree", F.lit(None).cast("bigint")).distinct()).select(
-        F.coalesce("b", "a").alias("set"), "a", "b", F.pmod(F.xxhash64("a", "tree"), F.lit(tasks)).alias("task"), "tree")
+    faced = materialize(spark, pairs.join(trees, "a").join(nodes, F.col("a") == F.col("node")).join(sizes, "component").select(
+        F.when(F.col("sets") <= TREE_SETS, F.xxhash64("component")).otherwise(
+            F.xxhash64("a", F.pmod(F.xxhash64("b"), F.col("trees")))).alias("block"), "a", "b"), "faced")
+    faces = faced.groupBy("block", F.col("a").alias("set")).agg(F.collect_list("b").alias("faces"))
+    rows = faced.select("block", F.explode(F.array("a", "b")).alias("set")).distinct().join(faces, ["block", "set"], "left")
     ids = table.groupBy("set").agg(F.min("id").alias("id"))
-    rows = materialize(spark, rows.join(ids, "set"), "tree-rows")
+    rows = materialize(spark, rows.join(ids, "set"), "blocks")
+    tasks = F.lit(1 + rows.count() // TREE_SETS)
     compared = materialize(spark, rows.select("id").distinct(), "compared")
 
     def with_grams(batches):
@@ -238,21 +243,21 @@ def _linked(pairs: DataFrame, docs: DataFrame, table: DataFrame, loads: np.ndarr
             kept = [(i, _ordered(s, loads)[::-1].view(np.int64)) for i, (s, key) in enumerate(zip(sets, batch.column("set").to_pylist()))
                     if _set_id(s) == key]
             if kept:
-                part = batch.select(["task", "a", "tree", "b"]).take(pa.array([k[0] for k in kept]))
+                part = batch.select(["block", "set", "faces"]).take(pa.array([k[0] for k in kept]))
                 yield pa.record_batch([*part.columns, pa.array([k[1] for k in kept], pa.list_(pa.int64()))], [*part.schema.names, "grams"])
 
     def compare(rows: pd.DataFrame) -> pd.DataFrame:
         found = []
-        for (a, _), group in rows.groupby(["a", "tree"]):
-            probe = group.b.isna()
-            leaf = group[~probe]
-            found += [(a, int(leaf.b.iloc[i])) for i in tree_matches(group.grams[probe].iloc[0], list(leaf.grams))]
+        for _, block in rows.groupby("block"):
+            sets = dict(zip(block.set, block.grams))
+            for a, faces in zip(block.set, block.faces):
+                if faces is not None:
+                    found += [(a, int(faces[i])) for i in tree_matches(sets[a], [sets[b] for b in faces])]
         return pd.DataFrame({"a": [f[0] for f in found], "b": [f[1] for f in found]}, dtype="int64")
 
     texts = docs.join(broadcast_if_small(compared), "id", "left_semi").join(rows, "id")
-    sets = _map_sets(texts, "task bigint, a bigint, tree bigint, b bigint, grams array<bigint>", with_grams)
-    # Set ids don't fit a float, which pandas would use for a column with nulls.
-    found = sets.withColumn("b", F.col("b").cast("string")).groupBy("task").applyInPandas(compare, "a bigint, b bigint")
+    sets = _map_sets(texts, "block bigint, set bigint, faces array<bigint>, grams array<bigint>", with_grams)
+    found = sets.groupBy(F.pmod(F.xxhash64("block"), tasks)).applyInPandas(compare, "a bigint, b bigint")
     return materialize(spark, found, "links")
 
 
