@@ -32,6 +32,12 @@ def require_date(parsed: Column, raw: str | Column, name: str) -> Column:
     return F.when(parsed.isNull(), F.raise_error(message)).otherwise(parsed)
 
 
+def must(condition: Column, message: Column) -> Column:
+    """A filter condition that keeps every row but fails the running job where `condition` isn't true.
+    Unlike a computed column, a filter is never pruned, so no report can skip the check."""
+    return F.when(condition, F.lit(True)).otherwise(F.raise_error(message).cast("boolean"))
+
+
 def is_valid_mdy(c: str | Column) -> Column:
     """True when `c` parses under the strict rule; false for null or bad text (never null)."""
     return F.coalesce(parse_mdy(c).isNotNull(), F.lit(False))

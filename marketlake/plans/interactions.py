@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketlake.functions.dates import must
 from marketlake.operators.numbering import number_within
 from marketlake.plans.workspace import materialize
 from marketlake.sources.tables import read_table
@@ -93,9 +94,8 @@ def dimension_consistency(interactions: DataFrame, members: DataFrame, catalog:
         F.lit("item_id").alias("column"), F.col("item_id").alias("bad_id"), "n_rows")
     out = bad_users.unionByName(bad_items)
     if strict:
-        fail = F.raise_error(F.concat(F.lit("id missing from its dimension: "), F.col("column"), F.lit(" "),
-                                      F.col("bad_id").cast("string")))
-        out = out.withColumn("bad_id", F.coalesce(fail.cast("bigint"), F.col("bad_id")))
+        out = out.where(must(F.col("bad_id").isNull(), F.concat(
+            F.lit("id missing from its dimension: "), F.col("column"), F.lit(" "), F.col("bad_id").cast("string"))))
     return out
 
 

@@ -227,7 +227,9 @@ def read_gold(spark: SparkSession, lake_root: str, fmt: str = "parquet") -> Data
     if fmt == "delta":
         return lake.read_lake_table(spark, f"{lake_root}/{GOLD}", fmt=fmt).select(*GOLD_COLUMNS)
     path = lake.current_path(spark, f"{lake_root}/{GOLD}")
-    return spark.read.schema(GOLD_SCHEMA).parquet(path).select(*GOLD_COLUMNS)
+    # A partition folder can't tell empty text from null; silver holds no null region.
+    gold = spark.read.schema(GOLD_SCHEMA).parquet(path).select(*GOLD_COLUMNS)
+    return gold.withColumn("region", F.coalesce("region", F.lit("")))
 
 
 def refresh(spark: SparkSession, sales: DataFrame, lake_root: str, fmt: str = "parquet") -> DataFrame:

@@ -146,7 +146,7 @@ def candidate_top_k(scores: DataFrame, seen: DataFrame, k: int = DEFAULT_K) -> D
 
 
 def ranking_metrics(lists: DataFrame, truth: DataFrame, users: DataFrame, ks: Sequence[int] = METRIC_KS,
-                    group: str = "candidate") -> DataFrame:
+                    group: str = "candidate", candidates: DataFrame | None = None) -> DataFrame:
     """Mean recall, MAP and NDCG at each k over `users`, per value of `group`.
 
     lists: (group, user_id, rank, item_id); truth: (user_id, item_id). A user with no list for a
@@ -172,7 +172,7 @@ def ranking_metrics(lists: DataFrame, truth: DataFrame, users: DataFrame, ks: Se
         (F.col("ap_sum") / m).alias("map"),
         (F.col("dcg") / ideal).alias("ndcg"),
     )
-    groups = lists.select(group).distinct()
+    groups = (lists if candidates is None else candidates).select(group).distinct()
     grid = groups.select(group, F.explode(F.array(*[F.lit(x) for x in ks])).alias("k"))
     sums = metrics.groupBy(group, "k").agg(
         F.sum("recall").alias("recall"), F.sum("map").alias("map"), F.sum("ndcg").alias("ndcg"))
@@ -201,7 +201,7 @@ def evaluate_candidates(scores: DataFrame, roles: DataFrame, ks: Sequence[int] =
     seen = roles.where(F.col("role").isin("train", "validation"))
     lists = candidate_top_k(scores, seen, max(ks))
     truth = roles.where(F.col("role") == "test").select("user_id", "item_id")
-    return ranking_metrics(lists, truth, _scored_users(scores, roles, "test"), ks)
+    return ranking_metrics(lists, truth, _scored_users(scores, roles, "test"), ks, candidates=scores)
 
 
 def best_candidate(scores: DataFrame, roles: DataFrame, k: int = 10) -> DataFrame:

@@ -9,11 +9,12 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import RandomForestRegressor
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketlake.operators.numbering import number_within
@@ -67,17 +68,24 @@ def sales_features(rows: DataFrame) -> DataFrame:
 
 
 def split(rows: DataFrame, seed: int = SEED, test_fraction: float = TEST_FRACTION) -> DataFrame:
-    return hash_split(rows, KEY, test_fraction, seed)
+    """Seeded train and test sides. A region or item type that only test rows have gives its row with
+    the largest hash to training, so that every category is known to the model."""
+    sides = hash_split(rows, KEY, test_fraction, seed).withColumn("_place", F.xxhash64(F.lit(seed), *KEY))
+    for category in CATEGORIES:
+        whole = Window.partitionBy(category)
+        alone = F.min("split").over(whole) == "test"
+        sides = sides.withColumn("split", F.when(alone & (F.col("_place") == F.max("_place").over(whole)), "train").otherwise(
+            F.col("split")))
+    return sides.drop("_place")
 
 
 def regression_metrics(predictions: DataFrame, label: str = "label", prediction: str = "prediction") -> DataFrame:
     """RMSE and R squared in one pass: both come from sums of squares around the test mean."""
     err = F.col(prediction) - F.col(label)
     stats = predictions.agg(
-        F.count(F.lit(1)).alias("n"), F.sum(err * err).alias("sse"), F.avg(label).alias("mean"),
-        F.sum(F.col(label) * F.col(label)).alias("sum_sq"),
+        F.count(F.lit(1)).alias("n"), F.sum(err * err).alias("sse"), F.var_pop(label).alias("variance"),
     )
-    sst = F.col("sum_sq") - F.col("n") * F.col("mean") * F.col("mean")
+    sst = F.col("variance") * F.col("n")
     return stats.select(
         F.sqrt(F.col("sse") / F.col("n")).alias("rmse"),
         (F.lit(1.0) - F.try_divide(F.col("sse"), sst)).alias("r2"),
@@ -87,15 +95,13 @@ def regression_metrics(predictions: DataFrame, label: str = "label", prediction:
 def train(rows: DataFrame, num_trees: int = NUM_TREES, max_depth: int = MAX_DEPTH, seed: int = SEED):
     """Fit the pipeline on the training side; returns (model, labelled split, metrics row frame).
 
-    Test rows may carry a region or item type absent from the training side. They are scored
-    with an all-zero one-hot block so that every test row counts; `score` is where unseen values
-    fail by default."""
+    The split leaves every region and item type on the training side."""
     labelled = split(rows).withColumn("label", F.col(LABEL).cast("double")).persist()
     train_rows = labelled.where(F.col("split") == "train")
     test_rows = labelled.where(F.col("split") == "test")
     forest = RandomForestRegressor(numTrees=num_trees, maxDepth=max_depth, seed=seed, labelCol="label",
                                    featuresCol="features")
-    model = Pipeline(stages=feature_stages("keep") + [forest]).fit(train_rows)
+    model = Pipeline(stages=feature_stages() + [forest]).fit(train_rows)
     scored = model.transform(test_rows)
     metrics = regression_metrics(scored)
     sizes = labelled.groupBy().agg(
@@ -140,7 +146,9 @@ def save_run(spark: SparkSession, model: PipelineModel, summary_row, registry: s
 def latest_model_path(spark: SparkSession, registry: str, experiment: str = EXPERIMENT) -> str | None:
     try:
         runs = spark.read.parquet(f"{registry}/runs")
-    except Exception:
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
     paths = runs.where((F.col("experiment") == experiment) & (F.col("key") == "model_path"))
     latest = paths.orderBy(F.col("logged_at").desc(), F.col("run_id").desc()).select("value").limit(1).collect()
@@ -163,10 +171,9 @@ def score(model: PipelineModel, rows: DataFrame, skip_unseen: bool = False) -> D
 # Entry points over a data directory -------------------------------------------------------------
 
 def load_gold(spark: SparkSession, data_dir: str) -> tuple[DataFrame, str]:
-    """The gold table for `data_dir`, built through the lake layers when it does not exist yet."""
+    """The gold table for `data_dir`, rebuilt from the current export."""
     root = lake_dir(spark, data_dir)
-    if not lake.table_exists(spark, f"{root}/{medallion.GOLD}"):
-        medallion.refresh(spark, read_sales(spark, data_dir), root)
+    medallion.refresh(spark, read_sales(spark, data_dir), root)
     return medallion.read_gold(spark, root), lake.current_path(spark, f"{root}/{medallion.GOLD}")
 
 
@@ -196,15 +203,12 @@ def sales_forecast_training_job(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def sales_model_scoring_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every gold row of the current export with the saved model, trained first if there is none."""
     registry = _registry(spark, data_dir)
-    path = latest_model_path(spark, registry)
-    if path is None:
+    if latest_model_path(spark, registry) is None:
         sales_forecast_training_job(spark, data_dir)
-        path = latest_model_path(spark, registry)
     gold = positive_gold(load_gold(spark, data_dir)[0])
-    # The seeded split can leave a rare category on the test side only; such rows are skipped
-    # here rather than failing the whole scoring run.
-    return score(PipelineModel.load(path), gold, skip_unseen=True)
+    return score(PipelineModel.load(latest_model_path(spark, registry)), gold)
 
 
 # Reference SQL (DuckDB dialect) over `sales_records` ---------------------------------------------

@@ -15,7 +15,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlake.functions.dates import MDY_PATTERN, parse_mdy, require_date
+from marketlake.functions.dates import MDY_PATTERN, must, parse_mdy
 from marketlake.functions.money import safe_ratio
 from marketlake.operators.quantiles import interpolated_quantiles
 from marketlake.operators.topk import competition_top_k
@@ -38,8 +38,9 @@ def enrich_sales(sales: DataFrame, strict: bool = False) -> DataFrame:
     order_date = parse_mdy("order_date")
     ship_date = parse_mdy("ship_date")
     if strict:
-        order_date = require_date(order_date, "order_date", "order_date")
-        ship_date = require_date(ship_date, "ship_date", "ship_date")
+        for date, name in ((order_date, "order_date"), (ship_date, "ship_date")):
+            sales = sales.where(must(date.isNotNull(), F.concat(
+                F.lit(f"invalid {name}: "), F.coalesce(F.concat(F.lit("'"), F.col(name), F.lit("'")), F.lit("null")))))
     typed = sales.select(
         "region", "country", "item_type", "sales_channel", "order_id",
         order_date.alias("order_date"), ship_date.alias("ship_date"),
@@ -97,7 +98,8 @@ def _pearson(x: str, y: str):
     """Pearson correlation over rows where both are present; null (not an error) when fewer than
     two rows qualify or either column is constant there."""
     r = F.try_divide(F.regr_sxy(y, x), F.sqrt(F.regr_sxx(y, x) * F.regr_syy(y, x)))
-    return F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r))
+    # least and greatest skip nulls and order NaN last, so only real numbers are clamped.
+    return F.when(r.isNotNull() & ~F.isnan(r), F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r)))
 
 
 def sales_correlations(enriched: DataFrame) -> DataFrame:
@@ -172,8 +174,8 @@ def date_validation(sales: DataFrame, strict: bool = False) -> DataFrame:
         F.when(bad_order, F.col("order_date")).otherwise(F.col("ship_date")).alias("value"),
     )
     if strict:
-        failure = F.raise_error(F.concat(F.lit("invalid date in order "), F.col("order_id").cast("string")))
-        bad = bad.withColumn("order_id", F.when(F.lit(True), failure).otherwise(F.col("order_id")).cast("bigint"))
+        bad = bad.where(must(F.col("bad_column").isNull(), F.concat(
+            F.lit("invalid date in order "), F.coalesce(F.col("order_id").cast("string"), F.lit("null")))))
     return bad
 
 

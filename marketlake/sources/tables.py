@@ -89,4 +89,5 @@ def read_sales_csv(spark: SparkSession, path: str, infer_schema: bool = False) -
 
 def write_csv(df: DataFrame, path: str) -> None:
     """Write a result table as CSV with a header (one directory of part files)."""
-    df.write.mode("overwrite").option("header", True).csv(path)
+    df.write.mode("overwrite").option("header", True).option("ignoreLeadingWhiteSpace", False).option(
+        "ignoreTrailingWhiteSpace", False).csv(path)

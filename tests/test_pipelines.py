@@ -208,3 +208,31 @@ def test_strict_dimension_check_fails_on_missing_ids(spark, data_dir):
     assert interactions.dimension_consistency(inter, members, catalog).count() > 0
     with pytest.raises(PySparkException):
         interactions.dimension_consistency(inter, members, catalog, strict=True).collect()
+
+
+def test_correlations_are_null_where_undefined(spark):
+    schema = "units_sold int, total_profit double, unit_price double, total_revenue double, processing_days int, profit_margin double"
+    rows = [(1, 2.0, 5.0, 1.0, None, 1.0), (2, 4.0, 5.0, 2.0, 3, None), (3, float("nan"), 5.0, 3.0, 4, 0.5)]
+    got = sales_reports.sales_correlations(spark.createDataFrame(rows, schema)).first()
+    assert got.units_profit_corr is None and got.price_revenue_corr is None and got.days_margin_corr is None
+    got = sales_reports.sales_correlations(spark.createDataFrame(rows[:2], schema)).first()
+    assert got.units_profit_corr == 1.0
+
+
+def test_strict_modes_fail_even_on_count(spark, small_dir):
+    from marketlake.sources.tables import read_sales
+
+    sales = read_sales(spark, small_dir)
+    strict = sales_reports.enrich_sales(sales, strict=True)
+    for job in (strict, sales_reports.product_analysis(strict), sales_reports.date_validation(sales, strict=True)):
+        with pytest.raises(Exception, match="invalid"):
+            job.count()
+
+
+def test_numbering_keeps_every_row_of_a_large_frame(spark):
+    from marketlake.operators.numbering import number_within
+
+    rows = spark.range(400_000).selectExpr("id % 3 as g", "hash(id) as k", "concat('row ', id) as other")
+    got = number_within(rows, ["g"], ["k"]).groupBy("g").agg({"*": "count", "seq_no": "max"}).collect()
+    assert sum(r["count(1)"] for r in got) == 400_000
+    assert all(r["max(seq_no)"] == r["count(1)"] - 1 for r in got)
