@@ -162,10 +162,20 @@ def normalize_archives(spark: SparkSession, source: str, target: str) -> None:
     archives = spark.read.format("binaryFile").load(source).select("content")
     members = archives.mapInArrow(rewrite, "member binary")
     members.select(F.col("member").cast("string")).write.option("lineSep", "\0").text(target)
-    read_records(spark, target, payload=False).select(
+    read_records(spark, target, payload=False, heads_only=True).select(
         "file", "offset", "length", "record_id", "record_type", "target_uri").write.parquet(f"{target}-index")
 
 
+def read_head(member: bytes) -> dict:
+    """The fields for the index, from the start of the record; the rest isn't inflated."""
+    stream, head, rest = zlib.decompressobj(31), b"", member
+    while _END not in head and rest:
+        head += stream.decompress(rest, 4096)
+        rest = stream.unconsumed_tail
+    text = lambda name: (v := _field(head.partition(_END)[0], name)) and v.decode()
+    return {"record_id": text(b"warc-record-id"), "record_type": text(b"warc-type"), "target_uri": text(b"warc-target-uri")}
+
+
 def read_record(member: bytes) -> dict:
     """The fields of one record. `payload_bytes` and `payload_digest` describe the full payload, which
     a revisit states but does not hold."""
@@ -183,10 +193,10 @@ def read_record(member: bytes) -> dict:
     }
 
 
-def read_records(spark: SparkSession, path: str, payload: bool = True) -> DataFrame:
+def read_records(spark: SparkSession, path: str, payload: bool = True, heads_only: bool = False) -> DataFrame:
     """One row for each record of normalised archives: `file`, `offset`, `length`, `record_id`,
     `record_type`, `refers_to`, `target_uri`, `payload_bytes`, `payload_digest` and, if asked for,
-    `payload`."""
+    `payload`. With `heads_only`, what depends on the payload and `refers_to` are null."""
     fields = [("record_id", pa.string()), ("record_type", pa.string()), ("refers_to", pa.string()),
               ("target_uri", pa.string()), ("payload_bytes", pa.int64()), ("payload_digest", pa.string())]
     if payload:
@@ -198,9 +208,9 @@ def read_records(spark: SparkSession, path: str, payload: bool = True) -> DataFr
             for file, content in zip(batch.column("path"), batch.column("content")):
                 data, rows, held = content.as_py(), [], 0
                 for offset, length in member_offsets(data):
-                    row = read_record(data[offset:offset + length])
+                    row = (read_head if heads_only else read_record)(data[offset:offset + length])
                     rows.append({"file": file.as_py(), "offset": offset, "length": length, **row})
-                    held += len(row["payload"] or b"") + 200
+                    held += len(row.get("payload") or b"") + 200
                     if held > 8 * _CHUNK:
                         yield pa.RecordBatch.from_pylist(rows, schema)
                         rows, held = [], 0
