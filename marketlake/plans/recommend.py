@@ -27,7 +27,7 @@ from marketlake.operators.numbering import number_rows
 from marketlake.operators.topk import row_top_k
 from marketlake.plans.interactions import dimension_consistency, load_ordinals, with_roles
 from marketlake.plans.sequences import fit_id_encoding, prediction_windows
-from marketlake.plans.workspace import lake_dir
+from marketlake.plans.workspace import lake_dir, materialize
 from marketlake.sources.tables import read_table
 
 DEFAULT_LAGS = 3
@@ -75,44 +75,62 @@ def recommend(users: DataFrame, tails: DataFrame, counts: DataFrame, popularity:
     return recs.select("user_id", "rank", "item_id", "score")
 
 
+def with_places(counts: DataFrame) -> DataFrame:
+    """Transition counts with `place`: 1 for the most frequent successor of an item at that lag."""
+    if "place" in counts.columns:
+        return counts
+    return counts.withColumn("place", F.row_number().over(
+        Window.partitionBy("item_id", "lag").orderBy(F.col("n").desc(), F.col("next_item_id"))))
+
+
 def recommend_models(users: DataFrame, tails: DataFrame, counts: DataFrame, popularity: DataFrame,
                      models: dict[str, int], k: int = DEFAULT_K,
                      exclude: DataFrame | None = None) -> DataFrame:
     """(model, user_id, rank, item_id, score): `recommend` for several history depths at once.
 
-    `models` maps a model name to its number of lags L (0 ranks by popularity alone). The
-    (user, lag, next item) contributions are joined once for the deepest model and fanned out to
-    the models whose L covers the lag, so comparing candidates costs one plan and one pass
-    instead of one per candidate."""
-    max_lag = max(models.values())
+    `models` maps a model name to its number of lags L (0 ranks by popularity alone). Not every
+    successor of a user's latest items is scored. When one of these items has k successors with a
+    contribution of at least x, the user's k-th best score is no less than x, so each item of the list
+    has a contribution of x / L or more. Only such successors are scored, and the list is the same. With
+    excluded items, k plus their number takes the place of k. Counts that `with_places` has prepared are
+    used as they are, so a stored model is not ranked again."""
+    counts = with_places(counts).withColumnsRenamed({"item_id": "a", "next_item_id": "item_id"})
     grid = F.explode(F.array(*[
         F.struct(F.lit(name).alias("model"), F.lit(int(lags)).alias("lags")) for name, lags in models.items()
     ])).alias("m")
-    users = users.select("user_id").distinct()
-    t = tails.where(F.col("d") <= max_lag).select("user_id", F.col("d").alias("lag"), F.col("item_id").alias("a"))
-    c = counts.where(F.col("lag") <= max_lag).select(
-        F.col("item_id").alias("a"), "lag", F.col("next_item_id").alias("item_id"), "n")
-    contributions = t.join(c, ["a", "lag"]).select("user_id", "item_id", "lag", "n", grid)
-    weighted = contributions.where(F.col("lag") <= F.col("m.lags")).select(
-        F.col("m.model").alias("model"), "user_id", "item_id",
-        ((F.col("m.lags") - F.col("lag") + 1) * F.col("n")).alias("w"))
-    scored = weighted.groupBy("model", "user_id", "item_id").agg(
-        F.sum("w").cast("bigint").alias("score")).where(F.col("score") > 0)
-    scored = scored.join(users, "user_id", "left_semi")
-    if exclude is not None:
-        depth = users.join(exclude.groupBy("user_id").agg(F.count_distinct("item_id").alias("_s")), "user_id", "left")
-        depth = depth.select("user_id", (F.lit(k) + F.coalesce(F.col("_s"), F.lit(0))).alias("_depth"))
+    asked = users.select("user_id").distinct()
+    if exclude is None:
+        asked = asked.withColumn("depth", F.lit(k))
+        deepest = counts.where(F.col("place") == k)
     else:
-        depth = users.select("user_id", F.lit(k).alias("_depth"))
-    fill = depth.select("user_id", F.explode(F.sequence(F.lit(1), F.col("_depth").cast("bigint"))).alias("rank")).join(
-        popularity.select("rank", "item_id"), "rank"
-    ).select(grid, "user_id", "item_id", F.col("rank").alias("_tie")).select(
-        F.col("m.model").alias("model"), "user_id", "item_id", F.lit(0).cast("bigint").alias("score"),
-        F.lit(1).alias("_fill"), "_tie")
-    positive = scored.select("model", "user_id", "item_id", "score", F.lit(0).alias("_fill"),
-                             F.col("item_id").alias("_tie"))
-    fill = fill.join(positive.select("model", "user_id", "item_id"), ["model", "user_id", "item_id"], "left_anti")
-    candidates = positive.unionByName(fill)
+        seen = exclude.groupBy("user_id").agg(F.count_distinct("item_id").alias("n_seen"))
+        asked = asked.join(seen, "user_id", "left").select(
+            "user_id", (F.lit(k) + F.coalesce("n_seen", F.lit(0))).cast("int").alias("depth"))
+        deepest = counts
+    asked = asked.select("user_id", "depth", grid).select("user_id", "depth", "m.model", "m.lags")
+    recent = tails.select("user_id", F.col("d").alias("lag"), F.col("item_id").alias("a")).join(asked, "user_id").where(
+        "lag <= lags").withColumn("weight", F.col("lags") - F.col("lag") + 1)
+    bounds = recent.join(deepest.select("a", "lag", F.col("place").alias("depth"), "n"), ["a", "lag", "depth"]).groupBy(
+        "model", "user_id").agg(F.max(F.col("weight") * F.col("n")).alias("bound"))
+    successors = counts.select("a", "lag", "item_id", "n")
+    likely = recent.join(bounds, ["model", "user_id"], "left").join(successors, ["a", "lag"]).where(
+        F.col("weight") * F.col("n") * F.col("lags") >= F.coalesce("bound", F.lit(0))
+    ).select("model", "user_id", "item_id").distinct()
+    positive = likely.join(recent, ["model", "user_id"]).join(successors, ["a", "lag", "item_id"]).groupBy(
+        "model", "user_id", "item_id").agg(F.sum(F.col("weight") * F.col("n")).cast("bigint").alias("score"))
+
+    # A user with a bound has k scored items; only the others' lists are filled up.
+    top_items = popularity.select(F.col("rank").cast("bigint").alias("place"), "item_id")
+    if exclude is None:
+        top_items = F.broadcast(top_items.where(F.col("place") <= k))  # k rows
+    fill = asked.join(bounds, ["model", "user_id"], "left_anti").select(
+        "model", "user_id", F.explode(F.sequence(F.lit(1).cast("bigint"), F.col("depth").cast("bigint"))).alias("place")
+    ).join(top_items, "place").join(positive, ["model", "user_id", "item_id"], "left_anti")
+    candidates = positive.select(
+        "model", "user_id", "item_id", "score", F.lit(0).alias("_fill"), F.col("item_id").alias("_tie")
+    ).unionByName(fill.select(
+        "model", "user_id", "item_id", F.lit(0).cast("bigint").alias("score"), F.lit(1).alias("_fill"),
+        F.col("place").alias("_tie")))
     if exclude is not None:
         candidates = candidates.join(exclude.select("user_id", "item_id"), ["user_id", "item_id"], "left_anti")
     top = row_top_k(candidates, ["model", "user_id"],
@@ -127,7 +145,7 @@ def with_catalog(recs: DataFrame, catalog: DataFrame) -> DataFrame:
 
 def next_item_recommendations(ordinals: DataFrame, catalog: DataFrame, k: int = DEFAULT_K,
                               lags: int = DEFAULT_LAGS) -> DataFrame:
-    counts = transition_counts(ordinals, lags)
+    counts = materialize(ordinals.sparkSession, with_places(transition_counts(ordinals, lags)), "transitions")
     pop = item_popularity(ordinals)
     recs = recommend(ordinals.select("user_id"), history_tails(ordinals, lags), counts, pop, k, lags)
     return with_catalog(recs, catalog)
@@ -250,7 +268,7 @@ def train_and_select(spark: SparkSession, interactions: DataFrame, members: Data
     train = roles.where(F.col("role") == "train")
     train_hist = train.select("user_id", "seq_no", "item_id")
     max_lag = max(candidates.values()) or 1
-    counts = transition_counts(train_hist, max_lag).persist()
+    counts = with_places(transition_counts(train_hist, max_lag)).persist()
     pop = item_popularity(train_hist).persist()
     val_users = roles.where(F.col("role") == "validation").select("user_id")
     val_truth = roles.where(F.col("role") == "validation").select("user_id", "item_id")
@@ -270,7 +288,7 @@ def train_and_select(spark: SparkSession, interactions: DataFrame, members: Data
     seen = roles.where(F.col("role") != "test").select("user_id", "item_id")
     recs = recommend(test_users, history_tails(history, max(lags, 1)), counts, pop, max(ks), lags, exclude=seen)
     metrics = ranking_metrics(recs.withColumn("model", F.lit(chosen)), test_truth, test_users, ks, group="model")
-    metrics = metrics.select("metric", "k", "value").persist()
+    metrics = materialize(spark, metrics.select("metric", "k", "value"), "test-metrics")
     counts.where(F.col("lag") <= max(lags, 1)).write.mode("overwrite").parquet(f"{model_dir}/transitions")
     pop.write.mode("overwrite").parquet(f"{model_dir}/popularity")
     mapping.write.mode("overwrite").parquet(f"{model_dir}/id_mapping")
