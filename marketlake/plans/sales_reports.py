@@ -19,6 +19,7 @@ from marketlake.functions.dates import MDY_PATTERN, must, parse_mdy
 from marketlake.functions.money import safe_ratio
 from marketlake.operators.quantiles import interpolated_quantiles
 from marketlake.operators.topk import competition_top_k
+from marketlake.plans.workspace import materialize
 from marketlake.sources.tables import read_sales
 
 DEFAULT_YEARS = (2014, 2015, 2016)
@@ -190,6 +191,11 @@ def reused(enriched: DataFrame, level: StorageLevel = StorageLevel.MEMORY_AND_DI
         cached.unpersist()
 
 
+def staged_enrichment(spark: SparkSession, sales: DataFrame) -> DataFrame:
+    """The enriched rows, written to shared storage once so that several reports can read them."""
+    return materialize(spark, enrich_sales(sales), "enriched-sales")
+
+
 def report_suite(sales: DataFrame, enriched: DataFrame | None = None,
                  years: Sequence[int] = DEFAULT_YEARS, k: int = 3) -> dict[str, DataFrame]:
     """The seven sales reports over one enrichment."""
@@ -264,7 +270,8 @@ def date_validation_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sales_report_suite_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return report_rows(report_suite(read_sales(spark, data_dir)))
+    sales = read_sales(spark, data_dir)
+    return report_rows(report_suite(sales, staged_enrichment(spark, sales)))
 
 
 # Reference SQL (DuckDB dialect) over the raw table `sales_records` ------------------------------

@@ -7,7 +7,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # The sales export in its landed form: column names and order as exported.
@@ -87,7 +88,35 @@ def read_sales_csv(spark: SparkSession, path: str, infer_schema: bool = False) -
     return normalize_columns(reader.schema(header_schema).option("enforceSchema", False).csv(path))
 
 
+#: Quotes inside quoted text are doubled; outer spaces and line breaks are part of a value.
+CSV_OPTIONS = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+#: Stands for quoted empty text while a file is read. Without it, Spark would take that for a null.
+EMPTY_TEXT = "\x01empty\x01"
+
+
+def _of_type(schema: T.StructType, kind: type[T.DataType]) -> list[str]:
+    return [f.name for f in schema if isinstance(f.dataType, kind)]
+
+
 def write_csv(df: DataFrame, path: str) -> None:
-    """Write a result table as CSV with a header (one directory of part files)."""
-    df.write.mode("overwrite").option("header", True).option("ignoreLeadingWhiteSpace", False).option(
-        "ignoreTrailingWhiteSpace", False).csv(path)
+    """Write a result table as CSV with a header (one directory of part files), in place of an earlier
+    one. Nulls are empty, empty text is quoted, and lists become JSON text."""
+    lists = _of_type(df.schema, T.ArrayType)
+    flat = df.select(*[F.to_json(c).alias(c) if c in lists else F.col(c) for c in df.columns])
+    flat.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
+
+
+def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """A table that `write_csv` wrote, with the names and types of `schema`."""
+    lists = _of_type(schema, T.ArrayType)
+    flat = T.StructType([T.StructField(f.name, T.StringType() if f.name in lists else f.dataType) for f in schema])
+    rows = spark.read.schema(flat).options(multiLine=True, emptyValue=EMPTY_TEXT, **CSV_OPTIONS).csv(path)
+
+    def value(f: T.StructField) -> Column:
+        if f.name in lists:
+            return F.from_json(f.name, f.dataType).alias(f.name)
+        if isinstance(f.dataType, T.StringType):
+            return F.when(F.col(f.name) == EMPTY_TEXT, "").otherwise(F.col(f.name)).alias(f.name)
+        return F.col(f.name)
+
+    return rows.select(*[value(f) for f in schema])
