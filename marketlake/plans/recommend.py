@@ -88,42 +88,44 @@ def recommend_models(users: DataFrame, tails: DataFrame, counts: DataFrame, popu
                      exclude: DataFrame | None = None) -> DataFrame:
     """(model, user_id, rank, item_id, score): `recommend` for several history depths at once.
 
-    `models` maps a model name to its number of lags L (0 ranks by popularity alone). Not every
-    successor of a user's latest items is scored. When one of these items has k successors with a
-    contribution of at least x, the user's k-th best score is no less than x, so each item of the list
-    has a contribution of x / L or more. Only such successors are scored, and the list is the same. With
-    excluded items, k plus their number takes the place of k. Counts that `with_places` has prepared are
-    used as they are, so a stored model is not ranked again."""
-    counts = with_places(counts).withColumnsRenamed({"item_id": "a", "next_item_id": "item_id"})
+    `models` maps a model name to its number of lags L (0 ranks by popularity alone). Without excluded
+    items, not every successor of a user's latest items is scored: when one of these items has k
+    successors with a contribution of at least x, the user's k-th best score is no less than x, so each
+    item of the list has a contribution of x / L or more. Counts that `with_places` has prepared are used
+    as they are, so a stored model is not ranked again. With excluded items the bound would lie too low
+    to spare work, and all successors are scored."""
     grid = F.explode(F.array(*[
         F.struct(F.lit(name).alias("model"), F.lit(int(lags)).alias("lags")) for name, lags in models.items()
     ])).alias("m")
     asked = users.select("user_id").distinct()
     if exclude is None:
         asked = asked.withColumn("depth", F.lit(k))
-        deepest = counts.where(F.col("place") == k)
     else:
         seen = exclude.groupBy("user_id").agg(F.count_distinct("item_id").alias("n_seen"))
         asked = asked.join(seen, "user_id", "left").select(
-            "user_id", (F.lit(k) + F.coalesce("n_seen", F.lit(0))).cast("int").alias("depth"))
-        deepest = counts
+            "user_id", (F.lit(k) + F.coalesce("n_seen", F.lit(0))).alias("depth"))
     asked = asked.select("user_id", "depth", grid).select("user_id", "depth", "m.model", "m.lags")
     recent = tails.select("user_id", F.col("d").alias("lag"), F.col("item_id").alias("a")).join(asked, "user_id").where(
         "lag <= lags").withColumn("weight", F.col("lags") - F.col("lag") + 1)
-    bounds = recent.join(deepest.select("a", "lag", F.col("place").alias("depth"), "n"), ["a", "lag", "depth"]).groupBy(
-        "model", "user_id").agg(F.max(F.col("weight") * F.col("n")).alias("bound"))
-    successors = counts.select("a", "lag", "item_id", "n")
-    likely = recent.join(bounds, ["model", "user_id"], "left").join(successors, ["a", "lag"]).where(
-        F.col("weight") * F.col("n") * F.col("lags") >= F.coalesce("bound", F.lit(0))
-    ).select("model", "user_id", "item_id").distinct()
-    positive = likely.join(recent, ["model", "user_id"]).join(successors, ["a", "lag", "item_id"]).groupBy(
-        "model", "user_id", "item_id").agg(F.sum(F.col("weight") * F.col("n")).cast("bigint").alias("score"))
-
-    # A user with a bound has k scored items; only the others' lists are filled up.
+    successors = counts.select(F.col("item_id").alias("a"), "lag", F.col("next_item_id").alias("item_id"), "n")
     top_items = popularity.select(F.col("rank").cast("bigint").alias("place"), "item_id")
+    unfilled = asked
     if exclude is None:
+        kth = with_places(counts).where(F.col("place") == k).select(F.col("item_id").alias("a"), "lag", "n")
+        bounds = recent.join(kth, ["a", "lag"]).groupBy("model", "user_id").agg(
+            F.max(F.col("weight") * F.col("n")).alias("bound"))
+        likely = recent.join(bounds, ["model", "user_id"], "left").join(successors, ["a", "lag"]).where(
+            F.col("weight") * F.col("n") * F.col("lags") >= F.coalesce("bound", F.lit(0))
+        ).select("model", "user_id", "item_id").distinct()
+        contributions = likely.join(recent, ["model", "user_id"]).join(successors, ["a", "lag", "item_id"])
+        # A user with a bound has k scored items; only the others' lists are filled up.
+        unfilled = asked.join(bounds, ["model", "user_id"], "left_anti")
         top_items = F.broadcast(top_items.where(F.col("place") <= k))  # k rows
-    fill = asked.join(bounds, ["model", "user_id"], "left_anti").select(
+    else:
+        contributions = recent.join(successors, ["a", "lag"])
+    positive = contributions.groupBy("model", "user_id", "item_id").agg(
+        F.sum(F.col("weight") * F.col("n")).cast("bigint").alias("score"))
+    fill = unfilled.select(
         "model", "user_id", F.explode(F.sequence(F.lit(1).cast("bigint"), F.col("depth").cast("bigint"))).alias("place")
     ).join(top_items, "place").join(positive, ["model", "user_id", "item_id"], "left_anti")
     candidates = positive.select(
@@ -268,7 +270,7 @@ def train_and_select(spark: SparkSession, interactions: DataFrame, members: Data
     train = roles.where(F.col("role") == "train")
     train_hist = train.select("user_id", "seq_no", "item_id")
     max_lag = max(candidates.values()) or 1
-    counts = with_places(transition_counts(train_hist, max_lag)).persist()
+    counts = transition_counts(train_hist, max_lag).persist()
     pop = item_popularity(train_hist).persist()
     val_users = roles.where(F.col("role") == "validation").select("user_id")
     val_truth = roles.where(F.col("role") == "validation").select("user_id", "item_id")
