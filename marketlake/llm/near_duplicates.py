@@ -165,9 +165,9 @@ def _map_sets(docs: DataFrame, schema: str, rows) -> DataFrame:
 
 
 def _set_table(docs: DataFrame) -> DataFrame:
-    """`id`, `set` and `n` (its size) of each document, and in further rows, with a `bucket`, how many
-    n-grams `n` fall into it."""
-    names = ["id", "set", "n", "bucket"]
+    """`id`, `row`, `set` and `n` (its size) of each document, and in further rows, with a `bucket`, how
+    many n-grams `n` fall into it."""
+    names = ["id", "row", "set", "n", "bucket"]
 
     def rows(batches):
         counts = np.zeros(BUCKETS, np.int64)
@@ -177,12 +177,12 @@ def _set_table(docs: DataFrame) -> DataFrame:
                 keys.append(_set_id(s))
                 sizes.append(len(s))
                 np.add.at(counts, _bucket(s), 1)
-            yield pa.record_batch([batch.column("id"), pa.array(keys, pa.int64()), pa.array(sizes, pa.int64()), pa.nulls(len(keys), pa.int32())], names)
+            yield pa.record_batch([batch.column("id"), batch.column("row"), pa.array(keys, pa.int64()), pa.array(sizes, pa.int64()), pa.nulls(len(keys), pa.int32())], names)
         used = np.flatnonzero(counts)
         none = pa.nulls(len(used), pa.int64())
-        yield pa.record_batch([none, none, pa.array(counts[used]), pa.array(used, pa.int32())], names)
+        yield pa.record_batch([none, none, none, pa.array(counts[used]), pa.array(used, pa.int32())], names)
 
-    return _map_sets(docs, "id bigint, set bigint, n bigint, bucket int", rows)
+    return _map_sets(docs, "id bigint, row bigint, set bigint, n bigint, bucket int", rows)
 
 
 def _bucket_loads(table: DataFrame) -> np.ndarray:
@@ -232,14 +232,14 @@ def _linked(pairs: DataFrame, docs: DataFrame, table: DataFrame, loads: np.ndarr
             F.xxhash64("a", F.pmod(F.xxhash64("b"), F.col("trees")))).alias("block"), "a", "b"), "faced")
     faces = faced.groupBy("block", F.col("a").alias("set")).agg(F.collect_list("b").alias("faces"))
     rows = faced.select("block", F.explode(F.array("a", "b")).alias("set")).distinct().join(faces, ["block", "set"], "left")
-    ids = table.groupBy("set").agg(F.min("id").alias("id"))
-    rows = materialize(spark, rows.join(ids, "set"), "blocks")
+    texts_of = table.groupBy("set").agg(F.coalesce(F.min("id"), F.min("row")).alias("row"))
+    rows = materialize(spark, rows.join(texts_of, "set"), "blocks")
     tasks = F.lit(1 + rows.count() // TREE_SETS)
-    compared = materialize(spark, rows.select("id").distinct(), "compared")
+    compared = materialize(spark, rows.select("row").distinct(), "compared")
 
     def with_grams(batches):
         for batch, sets in batches:
-            # An id may stand for several texts; only that of the wanted set counts.
+            # A row key may stand for several texts; only that of the wanted set counts.
             kept = [(i, _ordered(s, loads)[::-1].view(np.int64)) for i, (s, key) in enumerate(zip(sets, batch.column("set").to_pylist()))
                     if _set_id(s) == key]
             if kept:
@@ -255,7 +255,7 @@ def _linked(pairs: DataFrame, docs: DataFrame, table: DataFrame, loads: np.ndarr
                     found += [(a, int(faces[i])) for i in tree_matches(sets[a], [sets[b] for b in faces])]
         return pd.DataFrame({"a": [f[0] for f in found], "b": [f[1] for f in found]}, dtype="int64")
 
-    texts = docs.join(broadcast_if_small(compared), "id", "left_semi").join(rows, "id")
+    texts = docs.join(broadcast_if_small(compared), "row", "left_semi").join(rows, "row")
     sets = _map_sets(texts, "block bigint, set bigint, faces array<bigint>, grams array<bigint>", with_grams)
     found = sets.groupBy(F.pmod(F.xxhash64("block"), tasks)).applyInPandas(compare, "a bigint, b bigint")
     return materialize(spark, found, "links")
@@ -299,6 +299,8 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     N-grams and sets are told apart by 64-bit hashes."""
     spark = docs.sparkSession
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.coalesce(text_col, F.lit("")).alias("text"))
+    # What texts are found by again: the id, or a hash of the text where there is none.
+    rows = rows.withColumn("row", F.coalesce("id", F.xxhash64("text")))
     table = materialize(spark, _set_table(rows), "sets")
     loads = _bucket_loads(table)
     table = table.where("bucket IS NULL").drop("bucket")

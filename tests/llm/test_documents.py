@@ -84,6 +84,17 @@ def test_near_duplicates_equal_all_pairs(spark, monkeypatch, tree_sets):
     assert near_duplicates.near_duplicate_groups(docs.limit(0)).count() == 0
 
 
+def test_near_copies_without_an_id_link(spark):
+    rng = random.Random(12)
+    rows = []
+    for i in range(20):  # in either order of the sets' hashes
+        words = _words(rng, 100)
+        rows += [(i, " ".join(words), "s", 0, 0), (None, " ".join(words[:-1] + ["changed"]), "s", 0, 0)]
+        rows += [(100 + i, " ".join(["other", *words[1:-1], "changed"]), "s", 0, 0)]
+    got = near_duplicates.near_duplicate_groups(spark.createDataFrame(rows, DOCS)).collect()
+    assert Counter(r.component_id for r in got) == {i: 3 for i in range(20)}
+
+
 def test_similar_lines_leave_one_of_each_component(spark):
     rng = random.Random(2)
     base = [" ".join(_words(rng, 40)) for _ in range(30)]
