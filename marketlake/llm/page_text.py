@@ -2,8 +2,9 @@
 
 Menus, notices and other parts that a site repeats come out as equal element subtrees on many of its
 pages. Every element subtree is hashed, the hashes are counted for each host, and subtrees that a
-large share of a host's pages have are deleted. Elements whose purpose is plain from their tag or
-class (navigation, forms, adverts, comments, ...) go without counting.
+large share of a host's pages have are deleted. Copies of a page count once, and an article is never
+template. Elements whose purpose is plain from their tag or class (navigation, forms, adverts,
+comments, ...) go without counting.
 """
 
 from __future__ import annotations
@@ -35,20 +36,24 @@ DROPPED_HINTS = set("ad ads advert advertisement adverts banner breadcrumb bread
 MAIN = {"article", "main"}
 #: Elements that such words don't make droppable: headings have classes like "entry-header".
 NEVER_HINTED = {"html", "body", "h1", "h2", "h3", "h4", "h5", "h6", *MAIN}
-#: Within an article these are its text, however often a site repeats them.
-TEXT_BLOCKS = set("blockquote dd dt figcaption h1 h2 h3 h4 h5 h6 li p pre td th".split())
+WHOLE_PAGE = {"html", "body"}
 _BROKEN_TAG = re.compile(r"<[a-zA-Z/!?][^>]*\Z")
 _HINT_SPLIT = re.compile(r"[^a-z]+")
 
 
 class _Element:
-    __slots__ = ("tag", "parent", "dropped", "main", "content", "digest")
+    __slots__ = ("tag", "parent", "dropped", "main", "holds_main", "content", "digest")
 
     def __init__(self, tag: str, parent: _Element | None, dropped: bool, main: bool, label: str):
         self.tag, self.parent, self.dropped, self.main = tag, parent, dropped, main
+        self.holds_main = False
         self.content: list[str] = [label]
         self.digest = 0
 
+    def may_be_template(self) -> bool:
+        """Not the whole page, nor anything around or in an article."""
+        return not (self.main or self.holds_main or self.tag in INLINE or self.tag in WHOLE_PAGE)
+
 
 class PageParser(HTMLParser):
     """Collects a page's text blocks, each with its element, and the digests of element subtrees."""
@@ -117,6 +122,11 @@ class PageParser(HTMLParser):
         dropped = self.here.dropped or tag in DROPPED or hinted or (tag == "header" and not main)
         self.here = _Element(tag, self.here, dropped, main, f"{tag} {hints}")
         self.elements.append(self.here)
+        if tag in MAIN and not dropped:
+            at = self.here.parent
+            while at and not at.holds_main:
+                at.holds_main = True
+                at = at.parent
 
     def handle_endtag(self, tag: str) -> None:
         if tag in VOID or not self._open(tag):
@@ -136,8 +146,7 @@ class PageParser(HTMLParser):
 
     def template_candidates(self) -> set[int]:
         """Digests of the subtrees that may be a site's template."""
-        return {e.digest for e in self.elements
-                if not e.dropped and e.tag not in INLINE and not (e.main and e.tag in TEXT_BLOCKS | MAIN)}
+        return {e.digest for e in self.elements if not e.dropped and e.may_be_template()}
 
     def main_text(self, template: set[int]) -> str:
         """The blocks outside the template, one on a line; only those in an article, if there is one."""
@@ -146,7 +155,7 @@ class PageParser(HTMLParser):
                 return False
             at = element
             while at.parent:
-                if at.digest in template and not (at.main and at.tag in TEXT_BLOCKS | MAIN):
+                if at.digest in template and at.may_be_template():
                     return False
                 at = at.parent
             return True
@@ -160,18 +169,22 @@ class PageParser(HTMLParser):
 def site_templates(pages: DataFrame, url_col: str = "url", html_col: str = "html", min_pages: int = 5,
                    min_share: float = 0.25) -> DataFrame:
     """`host` and `template`: the digests of the subtrees on at least `min_pages` pages and `min_share` of
-    the pages of a host. A host has no more of them than a page has subtrees on average, divided by
+    the pages of a host. Pages with the same text, or the same article, count as one. A host has no more of them than a page has subtrees on average, divided by
     `min_share`."""
     def subtrees(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            found = [(host, d) for host, html in zip(batch.host, batch.html)
-                     for d in {*PageParser(html).template_candidates(), None}]
-            yield pd.DataFrame({"host": [f[0] for f in found],
-                                "digest": pd.array([f[1] for f in found], dtype="Int64")})
+            parsed = [PageParser(html) for html in batch.html]
+            yield pd.DataFrame({
+                "host": batch.host,
+                "content": [blake2b(p.main_text(set()).encode("utf-8", "replace"), digest_size=16).digest() for p in parsed],
+                "digests": [sorted(p.template_candidates()) for p in parsed]})
 
     rows = pages.select(url_host(F.col(url_col)).alias("host"), F.coalesce(html_col, F.lit("")).alias("html"))
-    counts = rows.mapInPandas(subtrees, "host string, digest bigint").groupBy("host", "digest").agg(F.count("*").alias("n"))
-    # The row without a digest counts the host's pages.
+    contents = rows.mapInPandas(subtrees, "host string, content binary, digests array<bigint>").groupBy("host", "content").agg(
+        F.min("digests").alias("digests"))
+    counts = contents.select("host", F.explode(F.array_append("digests", F.lit(None).cast("bigint"))).alias("digest")).groupBy(
+        "host", "digest").agg(F.count("*").alias("n"))
+    # The row without a digest counts the host's different pages.
     totals = counts.where("digest IS NULL").select("host", F.col("n").alias("pages"))
     return counts.where(f"digest IS NOT NULL AND n >= {min_pages}").join(totals, "host").where(
         F.col("n") >= min_share * F.col("pages")).groupBy("host").agg(F.collect_list("digest").alias("template"))

@@ -213,3 +213,12 @@ def test_main_text_without_the_site_template(spark):
         spark.createDataFrame(rows, "page_id long, url string, html string, text string")).collect()}
     assert got == {i: t for i, (_, t) in bodies.items()} | {7: "", 8: "", 9: "cut off", 10: "x deep"}
     assert page_text.extract_text(spark.createDataFrame([], "page_id long, url string, html string")).count() == 0
+
+
+def test_copies_of_a_page_keep_their_text(spark):
+    article = "<article><div><p>Copied</p></div><table><tr><td>1</td></tr></table></article>"
+    bodies = [f"<div class='wrap'>{article}</div>"] * 8 + ["<div><p>Plain copy</p></div>"] * 8 + [
+        f"<div><p>Own text {i}</p></div>" for i in range(8)]
+    rows = [(i, f"http://h.com/{i}", PAGE.format(b)) for i, b in enumerate(bodies)]
+    got = {r.page_id: r.text for r in page_text.extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert got == {i: "Copied\n1" if i < 8 else "Plain copy" if i < 16 else f"Own text {i - 16}" for i in range(24)}
