@@ -352,48 +352,38 @@ def score_windows(windows: DataFrame, model_factory: Callable[[], Callable[[np.n
     return windows.select("user_id", "window", "mask").mapInPandas(run, schema)
 
 
-class TransitionMatrixScorer:
-    """A batch scorer from lag-1 transition counts held as a dense code x code matrix: the score
-    of item b is the count of last-item -> b. Serves as a stand-in for a trained network."""
-
-    def __init__(self, matrix: np.ndarray):
-        self.matrix = matrix
-
-    def __call__(self, windows: np.ndarray, mask: np.ndarray) -> np.ndarray:
-        last = windows[:, -1]
-        out = np.zeros((len(windows), self.matrix.shape[1]), dtype=np.float64)
-        real = last >= 0
-        out[real] = self.matrix[last[real]]
-        return out
-
-
-def transition_matrix(counts: DataFrame, mapping: DataFrame, max_bytes: int = 256 * 1024 * 1024) -> np.ndarray:
-    """Dense lag-1 count matrix over item codes, built only when its size is within max_bytes."""
-    n = mapping.where(F.col("kind") == "item").count()
-    if n * n * 4 > max_bytes:
-        raise ValueError(f"{n} items give a {n * n * 4} byte matrix, above the {max_bytes} byte bound")
-    codes = mapping.where(F.col("kind") == "item").select("raw_id", "code")
-    lag1 = counts.where(F.col("lag") == 1)
-    coded = lag1.join(codes.withColumnRenamed("raw_id", "item_id").withColumnRenamed("code", "a"), "item_id").join(
-        codes.withColumnRenamed("raw_id", "next_item_id").withColumnRenamed("code", "b"), "next_item_id")
-    pdf = coded.select("a", "b", "n").toPandas()
-    m = np.zeros((n, n), dtype=np.float32)
-    m[pdf["a"].to_numpy(), pdf["b"].to_numpy()] = pdf["n"].to_numpy()
-    return m
+def score_last_items(ordinals: DataFrame, k: int = DEFAULT_K, max_len: int = 100) -> DataFrame:
+    """Top-k items per user by how often they directly follow the user's last item, without those among
+    the user's last `max_len`. Equal counts, also of zero, come in item order.
+
+    No more than `max_len` items are left out, so the first k + max_len successors of an item are
+    enough for every user, and the model is one bounded row per item."""
+    successors = row_top_k(transition_counts(ordinals, 1), ["item_id"], [F.desc("n"), F.asc("next_item_id")], k + max_len)
+    successors = successors.groupBy(F.col("item_id").alias("last")).agg(F.transform(
+        F.sort_array(F.collect_list(F.struct("rank", F.col("next_item_id").alias("item_id"), F.col("n").cast("double").alias("score")))),
+        lambda s: F.struct(s["item_id"].alias("item_id"), s["score"].alias("score"))).alias("successors"))
+    users = history_tails(ordinals, max_len).groupBy("user_id").agg(
+        F.max(F.when(F.col("d") == 1, F.col("item_id"))).alias("last"), F.collect_set("item_id").alias("seen"))
+    # Up to max_len of these are seen and up to k have a score, which leaves k to fill a list.
+    first = ordinals.select("item_id").distinct().orderBy("item_id").limit(2 * k + max_len).agg(
+        F.sort_array(F.collect_list("item_id")).alias("first"))
+    scored = F.slice(F.filter(F.coalesce("successors", F.array().cast("array<struct<item_id:bigint,score:double>>")),
+                              lambda s: ~F.array_contains("seen", s["item_id"])), 1, k)
+    fill = F.transform(F.array_except(F.array_except("first", "seen"), F.col("scored.item_id")),
+                       lambda i: F.struct(i.alias("item_id"), F.lit(0.0).alias("score")))
+    return users.join(successors, "last", "left").crossJoin(F.broadcast(first)).withColumn("scored", scored).select(
+        "user_id", F.posexplode(F.slice(F.concat("scored", fill), 1, k)).alias("place", "item")).select(
+        "user_id", (F.col("place") + 1).alias("rank"), "item.item_id", "item.score")
 
 
 def sequence_model_scoring(ordinals: DataFrame, k: int = DEFAULT_K, max_len: int = 100,
                            model_factory=None) -> DataFrame:
-    """Score every user's padded window with a batch scorer and return top-k items per user."""
-    mapping = fit_id_encoding(ordinals)
-    windows = prediction_windows(ordinals, mapping, max_len)
+    """Top-k items per user from the user's latest `max_len` events: by a batch scorer applied to padded
+    windows, or without one by transition counts."""
     if model_factory is None:
-        matrix = transition_matrix(transition_counts(ordinals, 1), mapping)
-        bc = ordinals.sparkSession.sparkContext.broadcast(matrix)
-
-        def model_factory():
-            return TransitionMatrixScorer(bc.value)
-    scored = score_windows(windows, model_factory, k)
+        return score_last_items(ordinals, k, max_len)
+    mapping = fit_id_encoding(ordinals)
+    scored = score_windows(prediction_windows(ordinals, mapping, max_len), model_factory, k)
     items = mapping.where(F.col("kind") == "item").select(F.col("code"), F.col("raw_id").alias("item_id"))
     return scored.join(items, "code").select("user_id", "rank", "item_id", "score")
 

@@ -133,6 +133,14 @@ def test_sequence_scoring_matches_numpy(spark, small_dir):
     assert {u: sorted(v) for u, v in by_user.items()} == want
 
 
+def test_sequence_scoring_of_a_large_catalogue(spark):
+    n = 10_000
+    events = [(i, s, (i + s) % n) for i in range(0, n, 2) for s in (0, 1, 2)]
+    ordinals = spark.createDataFrame(events, "user_id long, seq_no long, item_id long")
+    got = recommend.sequence_model_scoring(ordinals, k=2).where("user_id IN (0, 10)").orderBy("user_id", "rank").collect()
+    assert [tuple(r) for r in got] == [(0, 1, 3, 1.0), (0, 2, 4, 0.0), (10, 1, 13, 1.0), (10, 2, 0, 0.0)]
+
+
 def test_shuffled_batches_laws(spark, small_dir):
     rows = sequences.shuffled_batches_job(spark, small_dir).collect()
     users = sequences.training_examples_job(spark, small_dir).select("user_id").collect()
