@@ -1,15 +1,14 @@
 """Removing lines that occur again, also with small changes, anywhere in a corpus.
 
-A line is described by the character shingles that begin at its words. MinHash signatures of these
-are cut into bands, lines that agree in a band are compared by their exact Jaccard similarity, and
+A line is described by its character shingles. MinHash signatures of these are cut into bands, lines
+that agree in a band are compared by the Jaccard similarity of their whole sets of shingles, and
 similar lines are joined into components. One line of each component stays: the first by document id
 and line number.
-
-Everything is a DataFrame operation. Texts are not shuffled to find repeated lines, only hashes are.
 """
 
 from __future__ import annotations
 
+from math import comb
 from random import Random
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -22,16 +21,50 @@ from marketlake.sources.tables import read_table
 
 #: Lines are similar from this Jaccard similarity of their shingles on.
 SIMILARITY = 0.8
-#: At the similarity above, 8 bands of 3 hashes find 99.7 % of the pairs, at 0.9 all but one in a million.
-#: Lines with few common shingles seldom agree in 3.
-BANDS, ROWS = 8, 3
-#: 12 characters from the start of each run of ASCII characters and from each other character, so
-#: scripts written without spaces have shingles too.
-SHINGLE = r"(?s)(?=(\S.{0,11}))(?:[!-~]++|\S)"
+#: At the similarity above, 12 bands of 4 hashes find 99.8 % of the pairs, at 0.9 all but one in 200,000.
+#: Lines with few common shingles seldom agree in 4.
+BANDS, ROWS = 12, 4
+#: Characters of a shingle. One begins at every position, so a changed letter alters no more than 5.
+SHINGLE = 5
+#: Lines are cut into pieces of 64 characters and the 4 that follow, as finding a position takes longer
+#: the further it is from the start. A line shorter than a shingle is one itself.
+PIECE = r"(?s)(?=(.{5,68}|^.{1,4}\z)).{1,64}"
+#: Hashes of which a sketch keeps 4 bits each, 16 in a number.
+SKETCHED = 32
+
+
+def _pieces(line: Column) -> Column:
+    return F.regexp_extract_all(line, F.lit(PIECE), F.lit(1))
+
+
+def _starts(piece: Column) -> Column:
+    return F.sequence(F.lit(1), F.greatest(F.length(piece) - (SHINGLE - 1), F.lit(1)))
 
 
 def shingles(line: Column) -> Column:
-    return F.regexp_extract_all(line, F.lit(SHINGLE), F.lit(1))
+    """The distinct hashes of a line's shingles."""
+    return F.array_distinct(F.flatten(F.transform(_pieces(line), lambda p: F.transform(
+        _starts(p), lambda i: F.hash(F.substring(p, i, F.lit(SHINGLE)))))))
+
+
+def _most_differing(similarity: float) -> int:
+    """How many sketched hashes differ at most between similar lines, but for one pair in 100 million."""
+    p = (1 - similarity) * 15 / 16
+    tail, n = 0.0, SKETCHED
+    while n > 0 and (tail := tail + comb(SKETCHED, n) * p**n * (1 - p)**(SKETCHED - n)) < 1e-8:
+        n -= 1
+    return n
+
+
+def _may_be_similar(x: str, y: str, similarity: float) -> Column:
+    """Whether the sketches of two lines differ in few enough hashes."""
+    differing = F.lit(0)
+    for part in range(SKETCHED // 16):
+        bits = F.col(f"{x}.s{part}").bitwiseXOR(F.col(f"{y}.s{part}"))
+        for shift in (1, 2):
+            bits = bits.bitwiseOR(F.shiftrightunsigned(bits, shift))
+        differing = differing + F.bit_count(bits.bitwiseAND(F.lit(0x1111111111111111)))
+    return differing <= _most_differing(similarity)
 
 
 def _lines(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
@@ -42,27 +75,49 @@ def _lines(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
         .where(F.btrim("line", F.lit(" \t\r\v\f")) != "").withColumn("key", F.xxhash64("line")))
 
 
-def similar_lines(lines: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
-    """Links (a, b) between the keys of similar lines, in which all similar lines are connected."""
-    spark = lines.sparkSession
+def _shared_bands(lines: DataFrame) -> DataFrame:
+    """`band`, `own` (the key and sketch of a line) and `first` (those of the band's smallest key) for all
+    bands with several lines."""
     # Multiplied by an odd number, modulo 2**32, the hashes of the shingles come in another order.
     odd = [2 * Random(i).getrandbits(30) + 1 for i in range(BANDS * ROWS)]
     orders = [F.min(F.shiftright((F.col("shingle") * F.lit(m)).bitwiseAND(F.lit(2**32 - 1)), 1).cast("int")).alias(f"m{i}")
               for i, m in enumerate(odd)]
-    signatures = lines.select("key", F.explode(shingles(F.col("line"))).alias("shingle")).select(
-        "key", F.hash("shingle").cast("bigint").bitwiseAND(F.lit(2**32 - 1)).alias("shingle")).groupBy("key").agg(*orders)
-    bands = signatures.select("key", F.explode(F.array(*[
+    signatures = (
+        lines.select("key", F.explode(_pieces(F.col("line"))).alias("piece"))
+        .select("key", "piece", F.explode(_starts(F.col("piece"))).alias("start"))
+        .select("key", F.hash(F.substring("piece", F.col("start"), F.lit(SHINGLE))).cast("bigint").bitwiseAND(
+            F.lit(2**32 - 1)).alias("shingle"))
+        .groupBy("key").agg(*orders))
+    sketch = [sum((F.shiftleft(F.shiftright(f"m{16 * part + i}", 8).bitwiseAND(F.lit(15)).cast("bigint"), 4 * i)
+                   for i in range(1, 16)), F.shiftright(f"m{16 * part}", 8).bitwiseAND(F.lit(15)).cast("bigint")).alias(f"s{part}")
+              for part in range(SKETCHED // 16)]
+    bands = signatures.select(F.struct("key", *sketch).alias("own"), F.explode(F.array(*[
         F.xxhash64(F.lit(i), *[f"m{ROWS * i + r}" for r in range(ROWS)]) for i in range(BANDS)])).alias("band"))
-    # Each line meets the first of its band, so a band with many lines makes no more pairs than lines.
-    pairs = materialize(spark, bands.withColumn("first", F.min("key").over(Window.partitionBy("band"))).where(
-        "key <> first").select(F.col("first").alias("a"), F.col("key").alias("b")).distinct(), "line-pairs")
+    same = Window.partitionBy("band")
+    return bands.withColumns({"first": F.min("own").over(same), "last": F.max("own.key").over(same)}).where(
+        "first.key <> last").drop("last")
+
+
+def _linked(pairs: DataFrame, lines: DataFrame, similarity: float) -> DataFrame:
+    """The pairs (a, b) of similar lines."""
+    spark = lines.sparkSession
+    pairs = materialize(spark, pairs, "line-pairs")
     wanted = materialize(spark, pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct(), "compared-lines")
     sets = materialize(spark, lines.join(broadcast_if_small(wanted), "key", "left_semi").dropDuplicates(["key"]).select(
-        "key", F.array_distinct(shingles(F.col("line"))).alias("shingles")), "line-shingles")
+        "key", shingles(F.col("line")).alias("shingles")), "line-shingles")
     a, b = (sets.select(F.col("key").alias(c), F.col("shingles").alias(f"{c}_shingles")) for c in "ab")
     shared = F.size(F.array_intersect("a_shingles", "b_shingles"))
-    return pairs.join(a, "a").join(b, "b").where(
-        shared >= similarity * (F.size("a_shingles") + F.size("b_shingles") - shared)).select("a", "b")
+    return materialize(spark, pairs.join(a, "a").join(b, "b").where(
+        shared >= similarity * (F.size("a_shingles") + F.size("b_shingles") - shared)).select("a", "b"), "line-links")
+
+
+def similar_lines(lines: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
+    """Links (a, b) between the keys of similar lines, of those that
+    are similar to the first line of a band."""
+    shared = materialize(lines.sparkSession, _shared_bands(lines), "shared-bands")
+    links = _linked(shared.where("own.key <> first.key").where(_may_be_similar("first", "own", similarity)).select(
+        F.col("first.key").alias("a"), F.col("own.key").alias("b")).distinct(), lines, similarity)
+    return links
 
 
 def repeated_lines(docs: DataFrame, similarity: float = SIMILARITY, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

@@ -112,6 +112,14 @@ def test_similar_lines_leave_one_of_each_component(spark):
     assert line_dedup.dedup_lines(docs.limit(0)).count() == 0
 
 
+def test_short_lines_with_one_changed_letter_are_similar(spark):
+    rows = [(1, "The committee will meet again on Thursday to vote on the new budget", "s", 0, 0),
+            (2, "The committee will meet again on Thursdey to vote on the new budget", "s", 0, 0),
+            (3, "The committee has not yet said when it will vote on a new budget", "s", 0, 0)]
+    got = line_dedup.dedup_lines(spark.createDataFrame(rows, DOCS)).collect()
+    assert {r.doc_id: r.removed_lines for r in got} == {1: 0, 2: 1, 3: 0}
+
+
 def test_sketches_recover_how_many_digests_differ(spark):
     rng = random.Random(4)
     rows = []
