@@ -4,6 +4,11 @@ A line is described by its character shingles. MinHash signatures of these are c
 that agree in a band are compared by the Jaccard similarity of their whole sets of shingles, and
 similar lines are joined into components. One line of each component stays: the first by document id
 and line number.
+
+Links are only needed between components. The lines of a band first meet one of them, then one of its
+largest component, and all that is still apart after that is compared pair by pair.
+
+Everything is a DataFrame operation. Texts are not shuffled to find repeated lines, only hashes are.
 """
 
 from __future__ import annotations
@@ -98,6 +103,26 @@ def _shared_bands(lines: DataFrame) -> DataFrame:
         "first.key <> last").drop("last")
 
 
+def _apart(shared: DataFrame, groups: DataFrame, similarity: float, full: bool) -> DataFrame:
+    """Pairs of lines that share a band, may be similar and are in different components. Lines of the
+    component with most lines of a band only meet the others. Unless `full`, the others meet just one
+    line of that component, which differs between bands."""
+    rows = materialize(shared.sparkSession, shared.join(groups, F.col("own.key") == F.col("node"), "left").select(
+        "band", "own", F.coalesce("component", "own.key").alias("group")), "grouped-lines")
+    largest = (
+        rows.groupBy("band", "group").agg(F.count("*").alias("lines"))
+        .groupBy("band").agg(F.max_by("group", F.struct("lines", F.xxhash64("band", "group"))).alias("main"), F.count("*").alias("groups"))
+        .where("groups > 1").select("band", "main"))
+    rows = rows.join(largest, "band")
+    few = rows.where("group <> main").select("band", F.col("own").alias("x"), F.col("group").alias("x_group"))
+    many = rows.select("band", F.col("own").alias("y"), F.col("group").alias("y_group"), "main")
+    if not full:
+        many = many.where("y_group = main").groupBy("band", "y_group").agg(
+            F.min(F.struct(F.xxhash64("y.key", "band"), "y")).alias("m")).select("band", "m.y", "y_group")
+    return few.join(many, "band").where("x_group <> y_group").where(_may_be_similar("x", "y", similarity)).select(
+        F.least("x.key", "y.key").alias("a"), F.greatest("x.key", "y.key").alias("b")).distinct()
+
+
 def _linked(pairs: DataFrame, lines: DataFrame, similarity: float) -> DataFrame:
     """The pairs (a, b) of similar lines."""
     spark = lines.sparkSession
@@ -112,11 +137,13 @@ def _linked(pairs: DataFrame, lines: DataFrame, similarity: float) -> DataFrame:
 
 
 def similar_lines(lines: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
-    """Links (a, b) between the keys of similar lines, of those that
-    are similar to the first line of a band."""
+    """Links (a, b) between the keys of similar lines, in which all similar lines that share a band are
+    connected."""
     shared = materialize(lines.sparkSession, _shared_bands(lines), "shared-bands")
     links = _linked(shared.where("own.key <> first.key").where(_may_be_similar("first", "own", similarity)).select(
         F.col("first.key").alias("a"), F.col("own.key").alias("b")).distinct(), lines, similarity)
+    for full in (False, True):
+        links = links.union(_linked(_apart(shared, connected_components(links), similarity, full), lines, similarity))
     return links
 
 

@@ -112,6 +112,17 @@ def test_similar_lines_leave_one_of_each_component(spark):
     assert line_dedup.dedup_lines(docs.limit(0)).count() == 0
 
 
+def test_lines_of_one_template_are_all_compared(spark):
+    rng = random.Random(3)
+    start = " ".join(_words(rng, 40))
+    rows = []
+    for i in range(150):  # pairs that are similar to each other, but not to the other pairs
+        end = _words(rng, 9)
+        rows += [(2 * i, f"{start} {' '.join(end)}", "s", 0, 0), (2 * i + 1, f"{start} {' '.join(end[:-4] + _words(rng, 4))}", "s", 0, 0)]
+    got = line_dedup.dedup_lines(spark.createDataFrame(rows, DOCS)).where("removed_lines = 0").collect()
+    assert {r.doc_id for r in got} == set(range(0, 300, 2))
+
+
 def test_short_lines_with_one_changed_letter_are_similar(spark):
     rows = [(1, "The committee will meet again on Thursday to vote on the new budget", "s", 0, 0),
             (2, "The committee will meet again on Thursdey to vote on the new budget", "s", 0, 0),
