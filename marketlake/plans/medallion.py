@@ -88,6 +88,14 @@ def _with_parts(df: DataFrame) -> DataFrame:
     ).select(*SILVER_COLUMNS)
 
 
+def typed_silver(valid: DataFrame, *kept: str) -> DataFrame:
+    """Valid lines as silver rows, with the columns `kept` of the lines behind them."""
+    dates = [parse_mdy("order_date").alias("order_date"), parse_mdy("ship_date").alias("ship_date")]
+    rows = valid.select(*kept, *[c for c in SALES_COLUMNS if c not in ("order_date", "ship_date")], *dates)
+    parts = {"order_year": F.year("order_date"), "order_month": F.month("order_date"), "order_day": F.dayofmonth("order_date")}
+    return rows.withColumns(parts).select(*SILVER_COLUMNS, *kept)
+
+
 def _valid_lines(bronze: DataFrame) -> DataFrame:
     return bronze.where(reject_reason(bronze).isNull())
 
@@ -219,7 +227,7 @@ def build_gold(spark: SparkSession, lake_root: str, fmt: str = "parquet",
     gold = aggregate_gold(read_silver(spark, lake_root, fmt))
     table = f"{lake_root}/{GOLD}"
     lake.overwrite_table(gold.repartition(*GOLD_PARTITIONS), table, partition_by=GOLD_PARTITIONS, fmt=fmt)
-    lake.compact_table(spark, table, partition_by=GOLD_PARTITIONS, fmt=fmt)
+    lake.compact_table(spark, table, partition_by=GOLD_PARTITIONS, fmt=fmt, schema=GOLD_SCHEMA)
     return lake.vacuum_plan(spark, table, retention_hours=retention_hours, fmt=fmt)
 
 
@@ -290,30 +298,42 @@ _VALID_SQL = f"""
   AND unit_cost IS NOT NULL AND NOT isnan(unit_cost) AND total_revenue IS NOT NULL AND NOT isnan(total_revenue)
   AND total_cost IS NOT NULL AND NOT isnan(total_cost) AND total_profit IS NOT NULL AND NOT isnan(total_profit)
 """
-_PARSED_SQL = f"""
+_DEDUPE_ORDER_SQL = """region, country, item_type, sales_channel, order_priority, od, sd, units_sold, unit_price,
+  unit_cost, total_revenue, total_cost, total_profit, order_date, ship_date"""
+
+
+def _parsed_sql(source: str) -> str:
+    return f"""
   SELECT *,
          CASE WHEN regexp_full_match(order_date, '{_MDY_SQL}') THEN CAST(try_strptime(order_date, '%m/%d/%Y') AS DATE) END AS od,
          CASE WHEN regexp_full_match(ship_date, '{_MDY_SQL}') THEN CAST(try_strptime(ship_date, '%m/%d/%Y') AS DATE) END AS sd,
          round(CAST(total_revenue AS DECIMAL(38,6)), 2)
            = round(CAST(units_sold AS DECIMAL(20,0)) * CAST(unit_price AS DECIMAL(38,6)), 2) AS rev_ok
-  FROM sales_records
+  FROM {source} lines
 """
-_RANKED_SQL = f"""
-  SELECT *, row_number() OVER (PARTITION BY order_id ORDER BY region, country, item_type, sales_channel,
-            order_priority, od, sd, units_sold, unit_price, unit_cost, total_revenue, total_cost, total_profit,
-            order_date, ship_date) AS rn
-  FROM ({_PARSED_SQL}) p
+
+
+def _ranked_sql(source: str, order: str) -> str:
+    return f"""
+  SELECT *, row_number() OVER (PARTITION BY order_id ORDER BY {order}) AS rn
+  FROM ({_parsed_sql(source)}) p
   WHERE {_VALID_SQL} AND od IS NOT NULL AND sd IS NOT NULL AND rev_ok
 """
 
-SILVER_REFINE_SQL = f"""
+
+def silver_sql(source: str, order: str) -> str:
+    """The silver rows of the valid lines in `source`; of one order's, the first by `order` stays."""
+    return f"""
 SELECT region, country, item_type, sales_channel, order_priority, od AS order_date, order_id, sd AS ship_date,
        units_sold, unit_price, unit_cost, total_revenue, total_cost, total_profit,
        CAST(year(od) AS INTEGER) AS order_year, CAST(month(od) AS INTEGER) AS order_month,
        CAST(day(od) AS INTEGER) AS order_day
-FROM ({_RANKED_SQL}) r WHERE rn = 1
+FROM ({_ranked_sql(source, order)}) r WHERE rn = 1
 """
 
+
+SILVER_REFINE_SQL = silver_sql("sales_records", _DEDUPE_ORDER_SQL)
+
 GOLD_AGGREGATE_SQL = f"""
 SELECT region, item_type, order_year, order_month, CAST(sum(units_sold) AS BIGINT) AS total_units_sold,
        sum(total_revenue) AS total_revenue, sum(total_cost) AS total_cost, sum(total_profit) AS total_profit
@@ -330,12 +350,12 @@ SELECT region, country, item_type, sales_channel, order_priority, order_date, or
        CASE WHEN NOT ({_VALID_SQL}) THEN 'missing'
             WHEN od IS NULL OR sd IS NULL THEN 'bad_date'
             ELSE 'revenue_mismatch' END AS reason
-FROM ({_PARSED_SQL}) p
+FROM ({_parsed_sql("sales_records")}) p
 WHERE NOT ({_VALID_SQL}) OR od IS NULL OR sd IS NULL OR NOT rev_ok
 UNION ALL
 SELECT region, country, item_type, sales_channel, order_priority, order_date, order_id, ship_date, units_sold,
        unit_price, unit_cost, total_revenue, total_cost, total_profit, 'duplicate' AS reason
-FROM ({_RANKED_SQL}) r WHERE rn > 1
+FROM ({_ranked_sql("sales_records", _DEDUPE_ORDER_SQL)}) r WHERE rn > 1
 """
 
 ORDER_DUPLICATES_SQL = """

@@ -112,8 +112,10 @@ def _data_files_per_dir(spark: SparkSession, path: str) -> dict[str, tuple[int,
 
 
 def compact_table(spark: SparkSession, table_dir: str, partition_by: Sequence[str] = (),
-                  target_bytes: int = 128 * 1024 * 1024, fmt: str = "parquet") -> str:
-    """Rewrite the current version as fewer, larger files; the rows are unchanged.
+                  target_bytes: int = 128 * 1024 * 1024, fmt: str = "parquet",
+                  schema: T.StructType | None = None) -> str:
+    """Rewrite the current version as fewer, larger files; the rows are unchanged. A partitioned table
+    needs its `schema`, as the type of a partition column can't be told from folder names.
 
     The file count comes from the stored size, read from file-system metadata rather than by
     scanning rows. Partitioned tables are clustered by their partition columns so that each
@@ -127,7 +129,7 @@ def compact_table(spark: SparkSession, table_dir: str, partition_by: Sequence[st
     if all(n <= max(1, math.ceil(size / target_bytes)) for n, size in layout.values()):
         return source
     n_files = max(1, math.ceil(sum(size for _, size in layout.values()) / target_bytes))
-    df = spark.read.parquet(source)
+    df = (spark.read.schema(schema) if schema else spark.read).parquet(source)
     if partition_by:
         df = df.repartition(n_files, *partition_by)
     else:

@@ -10,7 +10,7 @@ import duckdb
 
 TABLES = [
     "sales_records", "interactions", "members", "catalog", "click_messages", "external_scores",
-    "table_commits", "storage_files", "run_log",
+    "table_commits", "storage_files", "run_log", "sales_export_lines", "click_polls",
 ]
 
 

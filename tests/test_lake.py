@@ -44,3 +44,11 @@ def test_partitioned_compaction_leaves_one_file_per_partition(spark, tmp_path):
         per_dir[os.path.dirname(f)] = per_dir.get(os.path.dirname(f), 0) + 1
     assert len(per_dir) == 3 and set(per_dir.values()) == {1}
     assert lake.read_lake_table(spark, table).count() == 600
+
+
+def test_compaction_keeps_partition_values_as_text(spark, tmp_path):
+    table = str(tmp_path / "t")
+    df = spark.createDataFrame([(1, "007"), (2, "007"), (3, "12")], "id int, g string")
+    lake.overwrite_table(df.repartition(3), table, partition_by=["g"])
+    lake.compact_table(spark, table, partition_by=["g"], schema=df.schema)
+    assert sorted(os.listdir(lake.current_path(spark, table).removeprefix("file:")))[-2:] == ["g=007", "g=12"]
