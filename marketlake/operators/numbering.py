@@ -64,3 +64,17 @@ def number_rows(df: DataFrame, order_by: Sequence[str | Column], out: str = "row
                 start: int = 0) -> DataFrame:
     """Global row numbers in `order_by` order without funnelling the frame through one task."""
     return number_within(df, [], order_by, out=out, start=start)
+
+
+def running_total(df: DataFrame, order_by: Sequence[str], value: str, out: str) -> DataFrame:
+    """Add `out`: the sum of `value` over this row and all before it in `order_by` order, nulls as 0. Rows are
+    summed within ranges of that order, and a small table of the ranges' sums connects them. `order_by`
+    should tell all rows apart; those that tie are taken in any order."""
+    ranged = materialize(df.sparkSession, df.repartitionByRange(*order_by).withColumn("_rt_part", F.spark_partition_id()), "ranged")
+    amount = F.coalesce(F.col(value), F.lit(0))
+    sums = ranged.groupBy("_rt_part").agg(F.sum(amount).alias("_rt_sum"))
+    before = sums.select("_rt_part", F.coalesce(F.sum("_rt_sum").over(
+        Window.orderBy("_rt_part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_rt_before"))
+    within = F.sum(amount).over(Window.partitionBy("_rt_part").orderBy(*order_by).rowsBetween(Window.unboundedPreceding, 0))
+    return ranged.withColumn(out, within).join(F.broadcast(before), "_rt_part").withColumn(
+        out, F.col(out) + F.col("_rt_before")).select(*df.columns, out)
