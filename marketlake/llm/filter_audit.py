@@ -13,7 +13,7 @@ from collections.abc import Iterator, Sequence
 from functools import lru_cache
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketlake.sources.tables import read_table
@@ -141,9 +141,8 @@ def with_repeats(docs: DataFrame, keys: Sequence[str], id_col: str, digest_col:
     per_id = docs.groupBy(digest_col, *keys, last).agg(F.count(F.lit(1)).alias("_n"))
     groups = per_id.groupBy(digest_col, *keys).agg(
         F.sum("_n").alias("_all"), F.min("_id").alias("_first"), F.min_by("_n", "_id").alias("_n_first"))
-    smallest = groups.groupBy(digest_col).agg(F.min("_first").alias("_smallest"))
-    firsts = groups.join(smallest, digest_col).withColumn(
-        "_n_new", F.when(F.col("_first") == F.col("_smallest"), F.col("_n_first")).otherwise(0))
+    smallest = F.min("_first").over(Window.partitionBy(digest_col))
+    firsts = groups.withColumn("_n_new", F.when(F.col("_first") == smallest, F.col("_n_first")).otherwise(0))
     return firsts.select(*keys, F.explode(F.array(
         F.struct(F.lit(False).alias("repeated"), F.col("_n_new").alias("n")),
         F.struct(F.lit(True).alias("repeated"), (F.col("_all") - F.col("_n_new")).alias("n")))).alias("_c")
