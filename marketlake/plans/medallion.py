@@ -11,6 +11,7 @@ drops go to a quarantine table with the first rule they fail.
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -221,13 +222,20 @@ def read_silver(spark: SparkSession, lake_root: str, fmt: str = "parquet") -> Da
 
 
 def build_gold(spark: SparkSession, lake_root: str, fmt: str = "parquet",
-               retention_hours: float = RETENTION_HOURS) -> DataFrame:
+               retention_hours: float = RETENTION_HOURS, own_versions: lake.OwnVersions | None = None) -> DataFrame:
     """Aggregate silver into gold partitioned by region and year, compact it, and return the
-    retention plan: old gold versions that may now be removed (a dry run)."""
+    retention plan: old gold versions that may now be removed (a dry run).
+
+    A process that refreshes gold time and again passes the same `own_versions` each time. Those of its
+    versions that were replaced more than `retention_hours` ago are then removed."""
     gold = aggregate_gold(read_silver(spark, lake_root, fmt))
     table = f"{lake_root}/{GOLD}"
-    lake.overwrite_table(gold.repartition(*GOLD_PARTITIONS), table, partition_by=GOLD_PARTITIONS, fmt=fmt)
-    lake.compact_table(spark, table, partition_by=GOLD_PARTITIONS, fmt=fmt, schema=GOLD_SCHEMA)
+    written = lake.overwrite_table(gold.repartition(*GOLD_PARTITIONS), table, partition_by=GOLD_PARTITIONS, fmt=fmt)
+    compacted = lake.compact_table(spark, table, partition_by=GOLD_PARTITIONS, fmt=fmt, schema=GOLD_SCHEMA)
+    if own_versions is not None:
+        own_versions.add(table, written)
+        own_versions.add(table, compacted)
+        own_versions.remove_outdated(table, retention_hours)
     return lake.vacuum_plan(spark, table, retention_hours=retention_hours, fmt=fmt)
 
 
@@ -240,14 +248,39 @@ def read_gold(spark: SparkSession, lake_root: str, fmt: str = "parquet") -> Data
     return gold.withColumn("region", F.coalesce("region", F.lit("")))
 
 
-def refresh(spark: SparkSession, sales: DataFrame, lake_root: str, fmt: str = "parquet") -> DataFrame:
-    """Rebuild bronze, silver and gold in order and return the gold table."""
+def refresh(spark: SparkSession, sales: DataFrame, lake_root: str, fmt: str = "parquet",
+            own_versions: lake.OwnVersions | None = None) -> DataFrame:
+    """Rebuild bronze, silver and gold in order and return the gold table. For `own_versions`, see `build_gold`."""
     ingest_bronze(spark, sales, lake_root, fmt)
     build_silver(spark, lake_root, fmt)
-    build_gold(spark, lake_root, fmt)
+    build_gold(spark, lake_root, fmt, own_versions=own_versions)
     return read_gold(spark, lake_root, fmt)
 
 
+def publish_versions(spark: SparkSession, versions: DataFrame, lake_root: str, now: datetime,
+                     retention_hours: float = RETENTION_HOURS, dry_run: bool = False) -> DataFrame:
+    """Publish gold tables one after another, then remove the versions that were replaced more than
+    `retention_hours` before `now`.
+
+    `versions` holds the gold rows of all versions, told apart by `published_at`. Returns for each its
+    published_at, n_rows and total_units_sold as published, and its state: `current`, `kept` or `removed`. A dry
+    run tells the same and deletes nothing."""
+    table = f"{lake_root}/{GOLD}"
+    versions = materialize(spark, versions, "gold-versions")
+    own, paths = lake.OwnVersions(spark), {}
+    totals = versions.groupBy(F.unix_micros("published_at").alias("at")).agg(
+        F.count(F.lit(1)).alias("n_rows"), F.sum("total_units_sold").alias("total_units_sold")).orderBy("at").collect()
+    for row in totals:
+        gold = versions.where(F.unix_micros("published_at") == row["at"]).select(*GOLD_COLUMNS)
+        paths[row["at"]] = lake.overwrite_table(gold.repartition(*GOLD_PARTITIONS), table, partition_by=GOLD_PARTITIONS)
+        own.add(table, paths[row["at"]], datetime.fromtimestamp(row["at"] / 1e6, timezone.utc))
+    gone = own.outdated(table, retention_hours, now) if dry_run else own.remove_outdated(table, retention_hours, now)
+    states = [(r["at"], r["n_rows"], r["total_units_sold"],
+               "current" if r is totals[-1] else "removed" if paths[r["at"]] in gone else "kept") for r in totals]
+    return spark.createDataFrame(states, "at long, n_rows long, total_units_sold long, state string").select(
+        F.timestamp_micros("at").alias("published_at"), "n_rows", "total_units_sold", "state")
+
+
 # Entry points over a data directory -------------------------------------------------------------
 
 def bronze_ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:

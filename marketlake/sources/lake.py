@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
-from datetime import datetime, timezone
+from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -161,6 +161,37 @@ def vacuum_plan(spark: SparkSession, table_dir: str, retention_hours: float = 16
     return spark.createDataFrame(rows, _VACUUM_SCHEMA)
 
 
+class OwnVersions:
+    """The versions of tables that this process has written, so that it can remove them some time after
+    they were replaced. Versions of other runs are never touched."""
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._written: dict[str, list[tuple[datetime, str]]] = {}
+
+    def add(self, table_dir: str, path: str, published_at: datetime | None = None) -> None:
+        """Note that this run has written `path` as the newest version of the table."""
+        versions = self._written.setdefault(table_dir, [])
+        path = f"{table_dir.rstrip('/')}/{path.rstrip('/').rsplit('/', 1)[-1]}"  # one spelling for each version
+        if path not in [known for _, known in versions]:
+            versions.append((published_at or datetime.now(timezone.utc), path))
+
+    def outdated(self, table_dir: str, retention_hours: float = 168, now: datetime | None = None) -> list[str]:
+        """The versions that were replaced more than `retention_hours` ago. Deletes nothing."""
+        limit = (now or datetime.now(timezone.utc)) - timedelta(hours=retention_hours)
+        versions = self._written.get(table_dir, [])
+        return [path for (_, path), (replaced_at, _) in zip(versions, versions[1:]) if replaced_at < limit]
+
+    def remove_outdated(self, table_dir: str, retention_hours: float = 168, now: datetime | None = None) -> list[str]:
+        """Delete the files of the outdated versions and return their paths. The newest version always stays."""
+        gone = self.outdated(table_dir, retention_hours, now)
+        for path in gone:
+            fs, jpath, _ = _hadoop(self._spark, path)
+            fs.delete(jpath, True)
+        self._written[table_dir] = [v for v in self._written.get(table_dir, []) if v[1] not in gone]
+        return gone
+
+
 def file_listing(spark: SparkSession, root: str) -> DataFrame:
     """Path, size and modification time of every file under `root`, listed by Spark without
     reading file contents."""

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import os
+from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import functions as F
 
+from marketlake.plans import medallion
 from marketlake.sources import lake
 
 
@@ -52,3 +54,31 @@ def test_compaction_keeps_partition_values_as_text(spark, tmp_path):
     lake.overwrite_table(df.repartition(3), table, partition_by=["g"])
     lake.compact_table(spark, table, partition_by=["g"], schema=df.schema)
     assert sorted(os.listdir(lake.current_path(spark, table).removeprefix("file:")))[-2:] == ["g=007", "g=12"]
+
+
+def test_own_versions_are_removed_some_time_after_they_were_replaced(spark, tmp_path):
+    now = datetime(2020, 1, 31, tzinfo=timezone.utc)
+    rows = [("Asia", "Toys", 2015, 1, units, 1.0, 1.0, 1.0, now - timedelta(hours=60 * age))
+            for age, units in enumerate([9, 8, 7, 6, 5, 4]) for _ in range(age + 1)]
+    versions = spark.createDataFrame(rows, "region string, item_type string, order_year int, order_month int, total_units_sold long, "
+                                           "total_revenue double, total_cost double, total_profit double, published_at timestamp")
+    foreign = lake.overwrite_table(spark.range(3), f"{tmp_path}/{medallion.GOLD}")
+    want = [(6, 24, "removed"), (5, 25, "removed"), (4, 24, "kept"), (3, 21, "kept"), (2, 16, "kept"), (1, 9, "current")]
+    for dry_run, left in ((True, 7), (False, 11)):
+        got = medallion.publish_versions(spark, versions, str(tmp_path), now, dry_run=dry_run)
+        assert [tuple(r)[1:] for r in got.orderBy("published_at").collect()] == want
+        assert len(os.listdir(tmp_path / medallion.GOLD)) == left
+    assert os.path.isdir(foreign) and medallion.read_gold(spark, str(tmp_path)).count() == 1
+
+
+def test_repeated_refresh_removes_its_old_gold(spark, small_dir, tmp_path):
+    from marketlake.sources.tables import read_sales
+
+    root, own = str(tmp_path), lake.OwnVersions(spark)
+    for _ in range(2):
+        medallion.ingest_bronze(spark, read_sales(spark, small_dir), root)
+        medallion.build_silver(spark, root)
+        medallion.build_gold(spark, root, retention_hours=0, own_versions=own)
+    assert len(os.listdir(tmp_path / medallion.GOLD)) == 1
+    assert own.remove_outdated(f"{root}/{medallion.GOLD}", 0) == []
+    assert medallion.read_gold(spark, root).count() > 0
