@@ -26,7 +26,7 @@ from marketlake.plans.workspace import materialize
 from marketlake.sources.tables import read_table
 
 #: Texts of this many bytes make a block; a longer text is a block of its own.
-BLOCK_BYTES = 8 << 20
+BLOCK_BYTES = 4 << 20
 #: About this many keys are counted together in a shard.
 SHARD_KEYS = 2_000_000
 #: Words in the longest context.
@@ -54,6 +54,21 @@ def _mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(32))
 
 
+def distinct(digests: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The different `digests` in rising order, the first place of each, and for each digest its number in that
+    order: `np.unique` in half the time, as the places are sorted within the digests' own low bits."""
+    bits = np.uint64(max(len(digests), 1).bit_length())
+    low = (np.uint64(1) << bits) - np.uint64(1)
+    order = (np.sort((digests & ~low) | np.arange(len(digests), dtype=np.uint64)) & low).astype(np.int64)
+    ordered = digests[order]
+    if (ordered[1:] < ordered[:-1]).any():  # two digests differ in their low bits alone
+        return np.unique(digests, return_index=True, return_inverse=True)
+    new = np.append(True, ordered[1:] != ordered[:-1])[:len(ordered)]
+    numbers = np.empty(len(digests), dtype=np.int64)
+    numbers[order] = np.cumsum(new) - 1
+    return ordered[new], order[new], numbers
+
+
 def _byte_values() -> np.ndarray:
     values = _mix(np.arange(1, 257, dtype=np.uint64) * _END)
     values[ord("A"):ord("Z") + 1] = values[ord("a"):ord("z") + 1]
@@ -101,7 +116,7 @@ def _blocks(id_col: str, text_col: str):
                 end = max(start + 1, int(np.searchsorted(edges, edges[start] + BLOCK_BYTES, side="right")) - 1)
                 digests, sizes = word_digests(texts.slice(start, end - start))
                 learned = batch.column("learned").slice(start, end - start)
-                words, places = np.unique(digests, return_inverse=True)
+                words, _, places = distinct(digests)
                 weights = np.repeat(learned.to_numpy(zero_copy_only=False), sizes)
                 counts = np.bincount(places, weights=weights, minlength=len(words)).astype(np.uint32)
                 yield pa.RecordBatch.from_pylist([{
@@ -138,7 +153,7 @@ def _add_up(group: pa.Table) -> pa.Table:
     the sum of all totals, the number of keys that occur, and of those that occur once."""
     keys = [np.frombuffer(k, dtype=np.uint64) for k in group.column("keys").to_pylist()]
     values = np.frombuffer(b"".join(group.column("counts").to_pylist()), dtype=np.int64)
-    _, first, places = np.unique(np.concatenate(keys), return_index=True, return_inverse=True)
+    _, first, places = distinct(np.concatenate(keys))
     totals = np.stack([np.bincount(places, weights=v) for v in values.reshape(len(places), -1).T], axis=1).astype(np.int64)
     told = totals[places]
     if told.shape[1] == 1:
@@ -173,7 +188,7 @@ class _Block:
             self.grams.append(grams)
             if f"told_{level}" in row:
                 counted = np.flatnonzero(self.counted(level))
-                _, first, places = np.unique(grams[counted], return_index=True, return_inverse=True)
+                _, first, places = distinct(grams[counted])
                 told = _joined(row[f"told_{level}"])
                 totals = np.zeros(len(grams), dtype=np.int64)
                 totals[counted] = np.abs(told)[places]
@@ -228,7 +243,7 @@ def _ask_grams(level: int, n_shards: int):
         for row in _rows(batches):
             block = _Block(row, level)
             counted = block.counted(level)
-            keys, places = np.unique(block.grams[level][counted], return_inverse=True)
+            keys, _, places = distinct(block.grams[level][counted])
             counts = np.bincount(places, weights=block.learned[counted], minlength=len(keys))
             yield _shares(row["block"], keys, counts, n_shards)
 
@@ -241,7 +256,7 @@ def _ask_gains(depth: int, n_shards: int, corpus: tuple[int, int, int]):
         for row in _rows(batches):
             block = _Block(row, depth)
             shorter = block.single(corpus)
-            keys = np.unique(block.contexts()[1])
+            keys, _, _ = distinct(block.contexts()[1])
             gains = np.zeros((len(keys), len(PRIORS)))
             for level in range(1, depth + 1):
                 at = block.own[level]
@@ -266,7 +281,7 @@ def _score(depth: int, corpus: tuple[int, int, int]):
             block = _Block(row, depth)
             chances = block.single(corpus)
             levels, contexts = block.contexts()
-            _, places = np.unique(contexts, return_inverse=True)
+            _, _, places = distinct(contexts)
             gains = _joined(row["gains"]).reshape(-1, len(PRIORS))
             best, prior = gains.max(axis=1, initial=0) >= 16 * MIN_GAIN, np.array(PRIORS)[gains.argmax(axis=1)]
             for level, at in enumerate(levels, 1):
@@ -300,13 +315,15 @@ def score_texts(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_
     n_tokens = blocks.agg(F.sum(F.aggregate("sizes", F.lit(0).cast("bigint"), lambda a, b: a + b))).first()[0] or 0
     n_shards = n_tokens // SHARD_KEYS + 1
 
+    n_parts = blocks.count() // 2 + 1  # a task holds few blocks at a time
+
     told = _ask(spark, blocks.select("block", "words", "counts"), _ask_words(n_shards), "words_told")
     shards = told.where("block IS NULL").select(F.explode("words_told")).collect()  # three numbers for each shard
     corpus = tuple(int(n) for n in np.sum([np.frombuffer(r[0], dtype=np.int64) for r in shards] or [[0, 0, 0]], axis=0))
-    known = blocks.drop("counts").join(told, "block")
-    for level in range(1, depth + 1):
-        known = known.join(_ask(spark, known, _ask_grams(level, n_shards), f"told_{level}"), "block", "left")
-    known = known.join(_ask(spark, known, _ask_gains(depth, n_shards, corpus), "gains"), "block", "left")
+    known = blocks.drop("counts").repartition(n_parts, "block").join(told.repartition(n_parts, "block"), "block")
+    questions = {f"told_{level}": _ask_grams(level, n_shards) for level in range(1, depth + 1)}
+    for name, question in (questions | {"gains": _ask_gains(depth, n_shards, corpus)}).items():
+        known = known.join(_ask(spark, known, question, name).repartition(n_parts, "block"), "block", "left")
     return known.mapInArrow(_score(depth, corpus), _SCORES).select(
         F.col("id").alias(id_col), (~F.col("learned")).alias("held_out"), "n_tokens", "n_known",
         F.lit(corpus[0]).cast("bigint").alias("train_tokens"), "base_score", "score")

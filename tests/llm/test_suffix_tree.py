@@ -9,6 +9,7 @@ import re
 import zlib
 from collections import Counter
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
@@ -148,3 +149,11 @@ def test_digests_tell_words_apart():
     words = [w for t in texts.to_pylist() for w in tokens(t)]
     assert sizes.tolist() == [len(tokens(t)) for t in texts.to_pylist()]
     assert [[a == b for b in words] for a in words] == [[a == b for b in digests] for a in digests]
+
+
+def test_distinct_digests():
+    draw = np.random.default_rng(3)
+    for digests in (np.array([], dtype=np.uint64), draw.integers(0, 50, 1000).astype(np.uint64),
+                    draw.integers(0, 2**63, 1000).astype(np.uint64)[draw.integers(0, 1000, 5000)]):
+        want = np.unique(digests, return_index=True, return_inverse=True)
+        assert all((a == b).all() for a, b in zip(suffix_tree.distinct(digests), want))
