@@ -15,6 +15,7 @@ often enough.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator
 
 import numpy as np
@@ -22,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlake.plans.workspace import materialize
+from marketlake.plans.workspace import checkpoint_root
 from marketlake.sources.tables import read_table
 
 #: Texts of this many bytes make a block; a longer text is a block of its own.
@@ -165,11 +166,21 @@ def _add_up(group: pa.Table) -> pa.Table:
     return pa.table([pa.array(c, f.type) for c, f in zip(columns, schema)], schema=schema)
 
 
-def _ask(spark: SparkSession, blocks: DataFrame, asking, name: str) -> DataFrame:
+def _stored(spark: SparkSession, rows: DataFrame, name: str, n_buckets: int) -> DataFrame:
+    """`rows`, written to shared storage in buckets by block, so that joins by block move no rows."""
+    name = f"{name}_{uuid.uuid4().hex[:12]}"
+    rows.repartition(n_buckets, "block").write.bucketBy(n_buckets, "block").option(
+        "path", f"{checkpoint_root(spark)}/marketlake/staged/{name}").saveAsTable(name)
+    stored = spark.table(name)
+    spark.sql(f"DROP TABLE {name}")  # forgets the name alone; the files stay
+    return stored
+
+
+def _ask(spark: SparkSession, blocks: DataFrame, asking, name: str, n_buckets: int) -> DataFrame:
     """(block, `name`): the corpus totals of the keys that `asking` gives for each block, in their order."""
     told = blocks.mapInArrow(asking, _ASKED).groupBy("shard").applyInArrow(_add_up, _TOLD)
     parts = F.sort_array(F.collect_list(F.struct("shard", "totals")))
-    return materialize(spark, told.groupBy("block").agg(parts["totals"].alias(name)), name)
+    return _stored(spark, told.groupBy("block").agg(parts["totals"].alias(name)), name, n_buckets)
 
 
 class _Block:
@@ -311,19 +322,19 @@ def score_texts(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_
     spark = docs.sparkSession
     texts = docs.select(F.col(id_col).cast("bigint").alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"),
                         (~F.coalesce(held_out, F.lit(False))).alias("learned"))
-    blocks = materialize(spark, texts.mapInArrow(_blocks("id", "text"), _BLOCKS), "word-blocks")
+    n_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    n_buckets = n_bytes // (2 * BLOCK_BYTES) + 1  # a task holds few blocks at a time
+    blocks = _stored(spark, texts.mapInArrow(_blocks("id", "text"), _BLOCKS), "word_blocks", n_buckets)
     n_tokens = blocks.agg(F.sum(F.aggregate("sizes", F.lit(0).cast("bigint"), lambda a, b: a + b))).first()[0] or 0
     n_shards = n_tokens // SHARD_KEYS + 1
 
-    n_parts = blocks.count() // 2 + 1  # a task holds few blocks at a time
-
-    told = _ask(spark, blocks.select("block", "words", "counts"), _ask_words(n_shards), "words_told")
+    told = _ask(spark, blocks.select("block", "words", "counts"), _ask_words(n_shards), "words_told", n_buckets)
     shards = told.where("block IS NULL").select(F.explode("words_told")).collect()  # three numbers for each shard
     corpus = tuple(int(n) for n in np.sum([np.frombuffer(r[0], dtype=np.int64) for r in shards] or [[0, 0, 0]], axis=0))
-    known = blocks.drop("counts").repartition(n_parts, "block").join(told.repartition(n_parts, "block"), "block")
+    known = blocks.drop("counts").join(told.hint("merge"), "block")
     questions = {f"told_{level}": _ask_grams(level, n_shards) for level in range(1, depth + 1)}
     for name, question in (questions | {"gains": _ask_gains(depth, n_shards, corpus)}).items():
-        known = known.join(_ask(spark, known, question, name).repartition(n_parts, "block"), "block", "left")
+        known = known.join(_ask(spark, known, question, name, n_buckets).hint("merge"), "block", "left")
     return known.mapInArrow(_score(depth, corpus), _SCORES).select(
         F.col("id").alias(id_col), (~F.col("learned")).alias("held_out"), "n_tokens", "n_known",
         F.lit(corpus[0]).cast("bigint").alias("train_tokens"), "base_score", "score")
