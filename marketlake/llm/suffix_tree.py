@@ -33,7 +33,7 @@ SHARD_KEYS = 2_000_000
 #: Words in the longest context.
 DEPTH = 2
 #: What follows a context is counted only if the context occurs this often.
-MIN_CONTEXT = 50
+MIN_CONTEXT = 500
 #: How many occurrences the shorter context's distribution may weigh; each context takes the best of these.
 PRIORS = [5.0, 50.0, 500.0, 5000.0]
 #: The bits that a context must save on the texts learned from to be kept.
@@ -169,7 +169,7 @@ def _add_up(group: pa.Table) -> pa.Table:
 def _stored(spark: SparkSession, rows: DataFrame, name: str, n_buckets: int) -> DataFrame:
     """`rows`, written to shared storage in buckets by block, so that joins by block move no rows."""
     name = f"{name}_{uuid.uuid4().hex[:12]}"
-    rows.repartition(n_buckets, "block").write.bucketBy(n_buckets, "block").option(
+    rows.write.bucketBy(n_buckets, "block").option("compression", "zstd").option(
         "path", f"{checkpoint_root(spark)}/marketlake/staged/{name}").saveAsTable(name)
     stored = spark.table(name)
     spark.sql(f"DROP TABLE {name}")  # forgets the name alone; the files stay
@@ -178,7 +178,7 @@ def _stored(spark: SparkSession, rows: DataFrame, name: str, n_buckets: int) ->
 
 def _ask(spark: SparkSession, blocks: DataFrame, asking, name: str, n_buckets: int) -> DataFrame:
     """(block, `name`): the corpus totals of the keys that `asking` gives for each block, in their order."""
-    told = blocks.mapInArrow(asking, _ASKED).groupBy("shard").applyInArrow(_add_up, _TOLD)
+    told = blocks.mapInArrow(asking, _ASKED).groupBy("shard").applyInArrow(_add_up, _TOLD).repartition(n_buckets, "block")
     parts = F.sort_array(F.collect_list(F.struct("shard", "totals")))
     return _stored(spark, told.groupBy("block").agg(parts["totals"].alias(name)), name, n_buckets)
 
@@ -187,7 +187,8 @@ class _Block:
     """The words of a block's texts in order, with what is known of the corpus so far. `grams[k]` holds the digest
     of each word with the k words before it, and `totals[k]` how often the corpus has these words in a row."""
 
-    def __init__(self, row: dict, depth: int):
+    def __init__(self, row: dict, depth: int, min_context: int):
+        self._min_context = min_context
         self.sizes = np.array(row["sizes"])
         self.learned = np.repeat(np.array(row["learned"]), self.sizes)
         self._place = np.arange(self.sizes.sum()) - np.repeat(np.cumsum(self.sizes) - self.sizes, self.sizes)
@@ -209,7 +210,7 @@ class _Block:
     def follows(self, level: int) -> np.ndarray:
         """Whether the `level` words before each word are in its text and frequent."""
         follows = self._place >= level
-        follows[1:] &= self.totals[level - 1][:-1] >= MIN_CONTEXT
+        follows[1:] &= self.totals[level - 1][:-1] >= self._min_context
         return follows
 
     def counted(self, level: int) -> np.ndarray:
@@ -248,11 +249,11 @@ def _ask_words(n_shards: int):
     return ask
 
 
-def _ask_grams(level: int, n_shards: int):
+def _ask_grams(level: int, min_context: int, n_shards: int):
     """Ask how often the words occur together with the `level` words before them."""
     def ask(batches):
         for row in _rows(batches):
-            block = _Block(row, level)
+            block = _Block(row, level, min_context)
             counted = block.counted(level)
             keys, _, places = distinct(block.grams[level][counted])
             counts = np.bincount(places, weights=block.learned[counted], minlength=len(keys))
@@ -261,11 +262,11 @@ def _ask_grams(level: int, n_shards: int):
     return ask
 
 
-def _ask_gains(depth: int, n_shards: int, corpus: tuple[int, int, int]):
+def _ask_gains(depth: int, min_context: int, n_shards: int, corpus: tuple[int, int, int]):
     """Ask how many bits each context saves, in sixteenths, with each of the `PRIORS`."""
     def ask(batches):
         for row in _rows(batches):
-            block = _Block(row, depth)
+            block = _Block(row, depth, min_context)
             shorter = block.single(corpus)
             keys, _, _ = distinct(block.contexts()[1])
             gains = np.zeros((len(keys), len(PRIORS)))
@@ -284,12 +285,12 @@ def _ask_gains(depth: int, n_shards: int, corpus: tuple[int, int, int]):
     return ask
 
 
-def _score(depth: int, corpus: tuple[int, int, int]):
+def _score(depth: int, min_context: int, corpus: tuple[int, int, int]):
     size, n_words, _ = corpus
 
     def score(batches):
         for row in _rows(batches):
-            block = _Block(row, depth)
+            block = _Block(row, depth, min_context)
             chances = block.single(corpus)
             levels, contexts = block.contexts()
             _, _, places = distinct(contexts)
@@ -312,8 +313,9 @@ def _score(depth: int, corpus: tuple[int, int, int]):
 # The model ------------------------------------------------------------------------------------------
 
 def score_texts(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_col: str = "text",
-                depth: int = DEPTH) -> DataFrame:
-    """Learn a suffix tree from the texts that aren't `held_out`, and score all texts with it.
+                depth: int = DEPTH, min_context: int = MIN_CONTEXT) -> DataFrame:
+    """Learn a suffix tree from the texts that aren't `held_out`, and score all texts with it. Contexts have up to
+    `depth` words and occur `min_context` times or more.
 
     Returns one row per text: its id (a whole number), held_out, n_tokens (words and one end), n_known (those that
     the texts learned from have), train_tokens, base_score (from the frequency of single words, with one added to
@@ -332,10 +334,10 @@ def score_texts(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_
     shards = told.where("block IS NULL").select(F.explode("words_told")).collect()  # three numbers for each shard
     corpus = tuple(int(n) for n in np.sum([np.frombuffer(r[0], dtype=np.int64) for r in shards] or [[0, 0, 0]], axis=0))
     known = blocks.drop("counts").join(told.hint("merge"), "block")
-    questions = {f"told_{level}": _ask_grams(level, n_shards) for level in range(1, depth + 1)}
-    for name, question in (questions | {"gains": _ask_gains(depth, n_shards, corpus)}).items():
+    questions = {f"told_{level}": _ask_grams(level, min_context, n_shards) for level in range(1, depth + 1)}
+    for name, question in (questions | {"gains": _ask_gains(depth, min_context, n_shards, corpus)}).items():
         known = known.join(_ask(spark, known, question, name, n_buckets).hint("merge"), "block", "left")
-    return known.mapInArrow(_score(depth, corpus), _SCORES).select(
+    return known.mapInArrow(_score(depth, min_context, corpus), _SCORES).select(
         F.col("id").alias(id_col), (~F.col("learned")).alias("held_out"), "n_tokens", "n_known",
         F.lit(corpus[0]).cast("bigint").alias("train_tokens"), "base_score", "score")
 
