@@ -28,6 +28,8 @@ from marketlake.sources.tables import read_table
 
 #: Texts of this many bytes make a block; a longer text is a block of its own.
 BLOCK_BYTES = 4 << 20
+#: Bytes that are turned into digests at a time, which takes some forty times this memory.
+SLICE_BYTES = 1 << 18
 #: About this many keys are counted together in a shard.
 SHARD_KEYS = 2_000_000
 #: Words in the longest context.
@@ -104,6 +106,16 @@ def word_digests(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.insert(digests, before[1:], _END), np.diff(before) + 1
 
 
+def _cut(texts: pa.Array, n_bytes: int) -> Iterator[tuple[int, int]]:
+    """Ranges of `texts` with up to `n_bytes` together, or one longer text."""
+    edges = np.frombuffer(texts.buffers()[1], dtype=np.int64)[texts.offset:texts.offset + len(texts) + 1]
+    start = 0
+    while start < len(texts):
+        end = max(start + 1, int(np.searchsorted(edges, edges[start] + n_bytes, side="right")) - 1)
+        yield start, end
+        start = end
+
+
 def _blocks(id_col: str, text_col: str):
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
@@ -111,11 +123,9 @@ def _blocks(id_col: str, text_col: str):
         number = TaskContext.get().partitionId() << 32
         for batch in batches:
             texts = batch.column(text_col).cast(pa.large_string())
-            edges = np.frombuffer(texts.buffers()[1], dtype=np.int64)[texts.offset:texts.offset + len(texts) + 1]
-            start = 0
-            while start < len(texts):
-                end = max(start + 1, int(np.searchsorted(edges, edges[start] + BLOCK_BYTES, side="right")) - 1)
-                digests, sizes = word_digests(texts.slice(start, end - start))
+            for start, end in _cut(texts, BLOCK_BYTES):
+                part = texts.slice(start, end - start)
+                digests, sizes = map(np.concatenate, zip(*[word_digests(part.slice(a, b - a)) for a, b in _cut(part, SLICE_BYTES)]))
                 learned = batch.column("learned").slice(start, end - start)
                 words, _, places = distinct(digests)
                 weights = np.repeat(learned.to_numpy(zero_copy_only=False), sizes)
@@ -126,7 +136,6 @@ def _blocks(id_col: str, text_col: str):
                     "counts": counts.tobytes(), "places": places.astype(np.uint32).tobytes(),
                 }], schema=_arrow(_BLOCKS))
                 number += 1
-                start = end
 
     return blocks
 
@@ -325,7 +334,7 @@ def score_texts(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_
     texts = docs.select(F.col(id_col).cast("bigint").alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"),
                         (~F.coalesce(held_out, F.lit(False))).alias("learned"))
     n_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    n_buckets = n_bytes // (2 * BLOCK_BYTES) + 1  # a task holds few blocks at a time
+    n_buckets = n_bytes // BLOCK_BYTES + 1  # a task holds few blocks at a time
     blocks = _stored(spark, texts.mapInArrow(_blocks("id", "text"), _BLOCKS), "word_blocks", n_buckets)
     n_tokens = blocks.agg(F.sum(F.aggregate("sizes", F.lit(0).cast("bigint"), lambda a, b: a + b))).first()[0] or 0
     n_shards = n_tokens // SHARD_KEYS + 1
