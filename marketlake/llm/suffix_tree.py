@@ -15,6 +15,7 @@ often enough.
 
 from __future__ import annotations
 
+import math
 import uuid
 from collections.abc import Iterator
 
@@ -34,8 +35,8 @@ SLICE_BYTES = 1 << 18
 SHARD_KEYS = 2_000_000
 #: Words in the longest context.
 DEPTH = 2
-#: What follows a context is counted only if the context occurs this often.
-MIN_CONTEXT = 500
+#: What follows a context is counted only if the context makes up this share of all words in the corpus.
+MIN_SHARE = 5e-6
 #: How many occurrences the shorter context's distribution may weigh; each context takes the best of these.
 PRIORS = [5.0, 50.0, 500.0, 5000.0]
 #: The bits that a context must save on the texts learned from to be kept.
@@ -322,9 +323,9 @@ def _score(depth: int, min_context: int, corpus: tuple[int, int, int]):
 # The model ------------------------------------------------------------------------------------------
 
 def score_texts(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_col: str = "text",
-                depth: int = DEPTH, min_context: int = MIN_CONTEXT) -> DataFrame:
+                depth: int = DEPTH, min_share: float = MIN_SHARE) -> DataFrame:
     """Learn a suffix tree from the texts that aren't `held_out`, and score all texts with it. Contexts have up to
-    `depth` words and occur `min_context` times or more.
+    `depth` words and make up `min_share` of the words learned from, twice at least.
 
     Returns one row per text: its id (a whole number), held_out, n_tokens (words and one end), n_known (those that
     the texts learned from have), train_tokens, base_score (from the frequency of single words, with one added to
@@ -342,6 +343,7 @@ def score_texts(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_
     told = _ask(spark, blocks.select("block", "words", "counts"), _ask_words(n_shards), "words_told", n_buckets)
     shards = told.where("block IS NULL").select(F.explode("words_told")).collect()  # three numbers for each shard
     corpus = tuple(int(n) for n in np.sum([np.frombuffer(r[0], dtype=np.int64) for r in shards] or [[0, 0, 0]], axis=0))
+    min_context = max(2, math.ceil(min_share * corpus[0]))
     known = blocks.drop("counts").join(told.hint("merge"), "block")
     questions = {f"told_{level}": _ask_grams(level, min_context, n_shards) for level in range(1, depth + 1)}
     for name, question in (questions | {"gains": _ask_gains(depth, min_context, n_shards, corpus)}).items():

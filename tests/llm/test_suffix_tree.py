@@ -102,7 +102,7 @@ def test_scores_equal_the_plain_version(spark, depth):
                                  "doc_id long, text string, hold boolean, block int").repartition(5)
     tree = PlainTree([t for t, h in zip(texts, held) if not h], depth)
     assert {len(c) for c in tree.priors} == set(range(1, depth + 1))
-    rows = suffix_tree.score_texts(docs, F.col("hold"), depth=depth, min_context=MIN_CONTEXT).collect()
+    rows = suffix_tree.score_texts(docs, F.col("hold"), depth=depth, min_share=(MIN_CONTEXT - 0.5) / tree.size).collect()
     assert sorted(r.doc_id for r in rows) == list(range(len(texts)))
     for r in rows:
         words = tokens(texts[r.doc_id])
