@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from marketlake.operators.numbering import number_within
 from marketlake.operators.splits import hash_split
 from marketlake.plans import medallion
-from marketlake.plans.workspace import lake_dir
+from marketlake.plans.workspace import lake_dir, materialize
 from marketlake.sources import lake
 from marketlake.sources.tables import read_sales
 
@@ -31,6 +31,7 @@ NUM_TREES = 100
 MAX_DEPTH = 5
 SEED = 42
 TEST_FRACTION = 0.2
+FIT_PARTITIONS = 16
 EXPERIMENT = "sales_units_forest"
 
 
@@ -62,6 +63,7 @@ def feature_stages(handle_invalid: str = "error"):
 
 def sales_features(rows: DataFrame) -> DataFrame:
     """Feature vector (as an array) and label for each positive gold row, indexes fitted on them."""
+    rows = materialize(rows.sparkSession, rows, "feature-rows")  # read once to fit and once to transform
     model = Pipeline(stages=feature_stages()).fit(rows)
     out = model.transform(rows)
     return out.select(*KEY, vector_to_array("features").alias("features"), F.col(LABEL).cast("double").alias("label"))
@@ -92,6 +94,15 @@ def regression_metrics(predictions: DataFrame, label: str = "label", prediction:
     )
 
 
+def fit(rows: DataFrame, num_trees: int = NUM_TREES, max_depth: int = MAX_DEPTH, seed: int = SEED) -> PipelineModel:
+    """The feature stages and forest fitted on gold rows. Rows are dealt out by their key and sorted, so that the
+    same rows give the same trees."""
+    forest = RandomForestRegressor(numTrees=num_trees, maxDepth=max_depth, seed=seed, labelCol="label",
+                                   featuresCol="features")
+    ordered = rows.withColumn("label", F.col(LABEL).cast("double")).repartition(FIT_PARTITIONS, *KEY).sortWithinPartitions(*KEY)
+    return Pipeline(stages=feature_stages() + [forest]).fit(ordered)
+
+
 def train(rows: DataFrame, num_trees: int = NUM_TREES, max_depth: int = MAX_DEPTH, seed: int = SEED):
     """Fit the pipeline on the training side; returns (model, labelled split, metrics row frame).
 
@@ -99,9 +110,7 @@ def train(rows: DataFrame, num_trees: int = NUM_TREES, max_depth: int = MAX_DEPT
     labelled = split(rows).withColumn("label", F.col(LABEL).cast("double")).persist()
     train_rows = labelled.where(F.col("split") == "train")
     test_rows = labelled.where(F.col("split") == "test")
-    forest = RandomForestRegressor(numTrees=num_trees, maxDepth=max_depth, seed=seed, labelCol="label",
-                                   featuresCol="features")
-    model = Pipeline(stages=feature_stages() + [forest]).fit(train_rows)
+    model = fit(train_rows, num_trees, max_depth, seed)
     scored = model.transform(test_rows)
     metrics = regression_metrics(scored)
     sizes = labelled.groupBy().agg(
@@ -113,33 +122,40 @@ def train(rows: DataFrame, num_trees: int = NUM_TREES, max_depth: int = MAX_DEPT
     return model, labelled, summary
 
 
+def known_labels(model: PipelineModel) -> dict[str, list[str]]:
+    """The values of each category that the model has seen, by falling row count."""
+    indexer = next(s for s in model.stages if s.__class__.__name__ == "StringIndexerModel")
+    return {c: list(labels) for c, labels in zip(CATEGORIES, indexer.labelsArray)}
+
+
 def _known_categories(model: PipelineModel):
     """A predicate that is true when every category value of a row was seen in training."""
-    indexer = next(s for s in model.stages if s.__class__.__name__ == "StringIndexerModel")
-    checks = [F.col(c).isin(list(labels)) for c, labels in zip(CATEGORIES, indexer.labelsArray)]
+    checks = [F.col(c).isin(labels) for c, labels in known_labels(model).items()]
     known = checks[0]
     for c in checks[1:]:
         known = known & c
     return F.coalesce(known, F.lit(False))
 
 
+def log_run(spark: SparkSession, registry: str, experiment: str, run_id: str, params: dict, metrics: dict,
+            model_path: str | None = None, data_path: str | None = None) -> None:
+    """Append a run's parameters, metrics and paths to the run log, one row each. Values are kept as text."""
+    rows = [(experiment, run_id, "param", k, str(v)) for k, v in params.items()]
+    rows += [(experiment, run_id, "metric", k, None if v is None else repr(v)) for k, v in metrics.items()]
+    rows += [(experiment, run_id, kind, key, path) for kind, key, path in (
+        ("data", "gold_path", data_path), ("artifact", "model_path", model_path)) if path]
+    log = spark.createDataFrame(rows, "experiment string, run_id string, kind string, key string, value string")
+    log.withColumn("logged_at", F.current_timestamp()).write.mode("append").parquet(f"{registry}/runs")
+
+
 def save_run(spark: SparkSession, model: PipelineModel, summary_row, registry: str, data_path: str,
              experiment: str = EXPERIMENT) -> str:
     """Save the fitted pipeline and append its parameters, metrics and data path to the run log."""
     run_id = uuid.uuid4().hex[:12]
     model_path = f"{registry}/{experiment}/{run_id}/model"
     model.write().overwrite().save(model_path)
-    rows = [
-        (experiment, run_id, "param", "num_trees", str(summary_row["num_trees"])),
-        (experiment, run_id, "param", "max_depth", str(summary_row["max_depth"])),
-        (experiment, run_id, "param", "seed", str(SEED)),
-        (experiment, run_id, "metric", "rmse", repr(summary_row["rmse"])),
-        (experiment, run_id, "metric", "r2", repr(summary_row["r2"])),
-        (experiment, run_id, "data", "gold_path", data_path),
-        (experiment, run_id, "artifact", "model_path", model_path),
-    ]
-    log = spark.createDataFrame(rows, "experiment string, run_id string, kind string, key string, value string")
-    log.withColumn("logged_at", F.current_timestamp()).write.mode("append").parquet(f"{registry}/runs")
+    params = {"num_trees": summary_row["num_trees"], "max_depth": summary_row["max_depth"], "seed": SEED}
+    log_run(spark, registry, experiment, run_id, params, {k: summary_row[k] for k in ("rmse", "r2")}, model_path, data_path)
     return model_path
 
 
@@ -177,37 +193,42 @@ def load_gold(spark: SparkSession, data_dir: str) -> tuple[DataFrame, str]:
     return medallion.read_gold(spark, root), lake.current_path(spark, f"{root}/{medallion.GOLD}")
 
 
-def _registry(spark: SparkSession, data_dir: str) -> str:
+def current_gold(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The gold rows of the current export, computed without writing any lake table."""
+    return medallion.aggregate_gold(medallion.refine_silver(read_sales(spark, data_dir)))
+
+
+def registry_dir(spark: SparkSession, data_dir: str) -> str:
     return f"{lake_dir(spark, data_dir)}/models"
 
 
 def category_index_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return category_index(positive_gold(load_gold(spark, data_dir)[0]))
+    return category_index(positive_gold(current_gold(spark, data_dir)))
 
 
 def sales_features_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return sales_features(positive_gold(load_gold(spark, data_dir)[0]))
+    return sales_features(positive_gold(current_gold(spark, data_dir)))
 
 
 def sales_model_split_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return split(positive_gold(load_gold(spark, data_dir)[0])).select(*KEY, "split")
+    return split(positive_gold(current_gold(spark, data_dir))).select(*KEY, "split")
 
 
 def sales_forecast_training_job(spark: SparkSession, data_dir: str) -> DataFrame:
     gold, gold_path = load_gold(spark, data_dir)
     model, labelled, summary = train(positive_gold(gold))
     row = summary.first()
-    save_run(spark, model, row, _registry(spark, data_dir), gold_path)
+    save_run(spark, model, row, registry_dir(spark, data_dir), gold_path)
     labelled.unpersist()
     return spark.createDataFrame([row], summary.schema)
 
 
 def sales_model_scoring_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every gold row of the current export with the saved model, trained first if there is none."""
-    registry = _registry(spark, data_dir)
+    registry = registry_dir(spark, data_dir)
     if latest_model_path(spark, registry) is None:
         sales_forecast_training_job(spark, data_dir)
-    gold = positive_gold(load_gold(spark, data_dir)[0])
+    gold = positive_gold(current_gold(spark, data_dir))
     return score(PipelineModel.load(latest_model_path(spark, registry)), gold)
 
 
