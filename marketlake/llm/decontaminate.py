@@ -64,14 +64,14 @@ def best_match(pattern: str, text: str, errors: int) -> tuple[int, int] | None:
 
 def item_finder(items: list[tuple[int, str]], error_rate: float) -> Callable[[str], list[tuple[int, int, int, int]]]:
     """A function that lists (item, distance, start, end) of the items found in a text: the nearest
-    match of each, with its place in code points of the text."""
-    patterns = {item: normalize(text) for item, text in items}
-    patterns = {item: p for item, p in patterns.items() if p.strip()}
-    budgets = {item: int(len(p) * error_rate) for item, p in patterns.items()}
+    match of each, with its place in code points of the text. Several texts of one item are found each."""
+    patterns = {number: normalize(text) for number, (_, text) in enumerate(items)}
+    patterns = {number: p for number, p in patterns.items() if p.strip()}
+    budgets = {number: int(len(p) * error_rate) for number, p in patterns.items()}
     pieces: dict[str, list[tuple[int, int]]] = defaultdict(list)
-    for item, p in patterns.items():
-        for a, b in piece_bounds(len(p), budgets[item]):
-            pieces[p[a:b]].append((item, b))
+    for number, p in patterns.items():
+        for a, b in piece_bounds(len(p), budgets[number]):
+            pieces[p[a:b]].append((number, b))
     if not pieces:
         return lambda text: []
     automaton = ahocorasick.Automaton()
@@ -83,11 +83,11 @@ def item_finder(items: list[tuple[int, str]], error_rate: float) -> Callable[[st
         flat = normalize(text)
         starts: dict[int, set[int]] = defaultdict(set)
         for end, places in automaton.iter(flat):
-            for item, offset in places:
-                starts[item].add(end + 1 - offset)
+            for number, offset in places:
+                starts[number].add(end + 1 - offset)
         found = []
-        for item, at in starts.items():
-            pattern, errors, best = patterns[item], budgets[item], None
+        for number, at in starts.items():
+            pattern, errors, best = patterns[number], budgets[number], None
             reach, spans = 0, []
             for s in sorted(at):  # overlapping surroundings are looked at together
                 a, b = max(0, s - errors), min(len(flat), s + len(pattern) + errors)
@@ -102,7 +102,7 @@ def item_finder(items: list[tuple[int, str]], error_rate: float) -> Callable[[st
                 if match and (best is None or match[0] < best[0]):
                     best = match[0], a + match[1]
             if best:
-                found.append((item, best[0], max(0, best[1] - len(pattern)), best[1]))
+                found.append((items[number][0], best[0], max(0, best[1] - len(pattern)), best[1]))
         if found:
             words = [m.span() for m in _WORD.finditer(text)]
             word_at = lambda place: min(flat.count(" ", 0, place + 1) - 1, len(words) - 1)
@@ -125,7 +125,7 @@ def _finder_column(items: list[tuple[int, str]], error_rate: float, text: Column
 
 def leaks(docs: DataFrame, benchmark: DataFrame, error_rate: float = 0.08, text_col: str = "text",
           item_col: str = "item_id", item_text_col: str = "text") -> Column:
-    """A column for `docs`: an array of (item, distance, start, end), one for each benchmark item that
+    """A column for `docs`: an array of (item, distance, start, end), one for each benchmark text that
     the text contains, with its number of edits and its place in code points.
 
     Case, punctuation and white space do not count. Null and empty texts contain nothing; items

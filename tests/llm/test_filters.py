@@ -148,3 +148,36 @@ def test_benchmarks_larger_than_a_block(spark, monkeypatch):
     bench = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
     found = docs.select("doc_id", F.inline(decontaminate.leaks(docs, bench, error_rate=0.0))).collect()
     assert sorted((r.doc_id, r.item) for r in found) == [(i, i) for i in range(8)]
+
+
+def test_leaks_equal_a_search_of_all_items_in_all_texts(spark):
+    def nearest(pattern, text):
+        """The smallest edit distance between `pattern` and any part of `text`."""
+        above = [0] * (len(text) + 1)
+        for i, p in enumerate(pattern, 1):
+            row = [i]
+            for j, t in enumerate(text, 1):
+                row.append(min(above[j] + 1, row[-1] + 1, above[j - 1] + (p != t)))
+            above = row
+        return min(above)
+
+    draw = random.Random(9)
+    word = lambda: "".join(draw.choice("abcde") for _ in range(draw.randint(1, 6)))
+    items = [(i // 2, " ".join(word() for _ in range(8))) for i in range(12)]  # two texts for each id
+    docs = []
+    for i in range(80):
+        planted = list(draw.choice(items)[1])
+        for _ in range(draw.randint(0, 8)):
+            planted[draw.randrange(len(planted))] = draw.choice(["", "a", "xy", " "])
+        docs.append((i, " ".join([word(), "".join(planted), word()]), "s", 0, 0))
+    bench = spark.createDataFrame(items, "item_id long, text string")
+    found = spark.createDataFrame(docs, DOCS).select("doc_id", F.inline(decontaminate.leaks(spark.createDataFrame(docs, DOCS), bench, 0.1)))
+    want = []
+    for doc_id, text, *_ in docs:
+        for item, pattern in items:
+            flat = decontaminate.normalize(pattern)
+            distance = nearest(flat, decontaminate.normalize(text))
+            if distance <= int(len(flat) * 0.1):
+                want.append((doc_id, item, distance))
+    assert sorted((r.doc_id, r.item, r.distance) for r in found.collect()) == sorted(want)
+    assert {w[2] for w in want} >= {0, 1, 2, 3} and len({w[1] for w in want}) == 6
