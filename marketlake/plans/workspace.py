@@ -8,9 +8,18 @@ from __future__ import annotations
 
 import hashlib
 import uuid
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
+#: With this setting, Spark removes the shuffle files of each query as soon as it ends, not when the plan is
+#: garbage-collected. For jobs of many written steps, which would otherwise fill the executors' disks.
+SHORT_LIVED_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": True}
+#: The folder of each table that `materialize` has written in this process.
+_written: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The session's shared checkpoint folder. When none is configured, a folder inside the
@@ -45,4 +54,29 @@ def materialize(spark: SparkSession, df: DataFrame, name: str = "staged") -> Dat
     the optimizer sees the table's real size, so small results can still be broadcast."""
     path = f"{checkpoint_root(spark)}/marketlake/staged/{name}-{uuid.uuid4().hex[:12]}"
     df.write.parquet(path)
-    return spark.read.parquet(path)
+    table = spark.read.parquet(path)
+    _written[table] = path
+    return table
+
+
+def discard(*tables: DataFrame) -> None:
+    """Delete the files of tables that `materialize` returned, once nothing reads them any more. Others are
+    left alone."""
+    for table in tables:
+        if path := _written.pop(table, None):
+            context = table.sparkSession.sparkContext
+            folder = context._jvm.org.apache.hadoop.fs.Path(path)
+            folder.getFileSystem(context._jsc.hadoopConfiguration()).delete(folder, True)
+
+
+@contextmanager
+def session_settings(spark: SparkSession, settings: Mapping[str, str | int | bool]) -> Iterator[None]:
+    """The session with other settings for the queries that run inside; the old ones come back after it."""
+    before = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
