@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketlake.plans.workspace import materialize
+from marketlake.plans.workspace import discard, materialize
 
 
 def _hook(links: DataFrame, to_larger: bool) -> DataFrame:
@@ -41,6 +41,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     links = materialize(spark, links, "links")
     while not _all_on_roots(links):
         hooked = _hook(links, to_larger=True).where("a <> b").distinct()
-        links = materialize(spark, _hook(hooked, to_larger=False).where("a <> b").distinct(), "links")
+        last, links = links, materialize(spark, _hook(hooked, to_larger=False).where("a <> b").distinct(), "links")
+        discard(last)
     return links.select(F.col("a").alias("node"), F.col("b").alias("component")).union(
         links.select("b", "b").distinct())

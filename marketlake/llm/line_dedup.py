@@ -21,21 +21,21 @@ from pyspark.sql import functions as F
 
 from marketlake.llm.components import connected_components
 from marketlake.llm.joins import broadcast_if_small
-from marketlake.plans.workspace import materialize
+from marketlake.plans.workspace import SHORT_LIVED_SHUFFLES, discard, materialize, session_settings
 from marketlake.sources.tables import read_table
 
 #: Lines are similar from this Jaccard similarity of their shingles on.
 SIMILARITY = 0.8
-#: At the similarity above, 12 bands of 4 hashes find 99.8 % of the pairs, at 0.9 all but one in 200,000.
-#: Lines with few common shingles seldom agree in 4.
-BANDS, ROWS = 12, 4
+#: Hashes of a signature. A sketch keeps 4 bits of each, 16 in a number.
+HASHES = 32
+#: The hashes of each band: eight bands that share none, and four across these. At the similarity above they
+#: find 99.4 % of the pairs, at 0.9 all but one in 20,000. Lines with few common shingles seldom agree in 4.
+BANDS = [range(4 * i, 4 * i + 4) for i in range(8)] + [range(i, HASHES, 8) for i in range(4)]
 #: Characters of a shingle. One begins at every position, so a changed letter alters no more than 5.
 SHINGLE = 5
 #: Lines are cut into pieces of 64 characters and the 4 that follow, as finding a position takes longer
 #: the further it is from the start. A line shorter than a shingle is one itself.
 PIECE = r"(?s)(?=(.{5,68}|^.{1,4}\z)).{1,64}"
-#: Hashes of which a sketch keeps 4 bits each, 16 in a number.
-SKETCHED = 32
 
 
 def _pieces(line: Column) -> Column:
@@ -55,8 +55,8 @@ def shingles(line: Column) -> Column:
 def _most_differing(similarity: float) -> int:
     """How many sketched hashes differ at most between similar lines, but for one pair in 100 million."""
     p = (1 - similarity) * 15 / 16
-    tail, n = 0.0, SKETCHED
-    while n > 0 and (tail := tail + comb(SKETCHED, n) * p**n * (1 - p)**(SKETCHED - n)) < 1e-8:
+    tail, n = 0.0, HASHES
+    while n > 0 and (tail := tail + comb(HASHES, n) * p**n * (1 - p)**(HASHES - n)) < 1e-8:
         n -= 1
     return n
 
@@ -64,7 +64,7 @@ def _most_differing(similarity: float) -> int:
 def _may_be_similar(x: str, y: str, similarity: float) -> Column:
     """Whether the sketches of two lines differ in few enough hashes."""
     differing = F.lit(0)
-    for part in range(SKETCHED // 16):
+    for part in range(HASHES // 16):
         bits = F.col(f"{x}.s{part}").bitwiseXOR(F.col(f"{y}.s{part}"))
         for shift in (1, 2):
             bits = bits.bitwiseOR(F.shiftrightunsigned(bits, shift))
@@ -80,27 +80,36 @@ def _lines(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
         .where(F.btrim("line", F.lit(" \t\r\v\f")) != "").withColumn("key", F.xxhash64("line")))
 
 
+def _signatures(lines: DataFrame) -> DataFrame:
+    """`key` and the smallest hashes `m0`, `m1`, ... of the shingles of each different line, in as many orders."""
+    # A hash comes in another order when its bits are flipped by a number. These are evenly spaced, so that
+    # each order has its own smallest hash.
+    spaced = [(i * 2**32 // HASHES + Random(i).randrange(2**32 // HASHES)) - 2**31 for i in range(HASHES)]
+    # In UTF-32 the place of a character is known without reading those before it.
+    start = F.sequence(F.lit(1), F.greatest(F.length("code") - 4 * SHINGLE + 1, F.lit(1)), F.lit(4))
+    return (
+        lines.select("key", F.encode("line", "UTF-32").alias("code"))
+        .select("key", "code", F.explode(start).alias("start"))
+        .select("key", F.hash(F.substring(F.col("code"), F.col("start"), F.lit(4 * SHINGLE))).alias("shingle"))
+        .groupBy("key").agg(*[F.min(F.col("shingle").bitwiseXOR(F.lit(x))).alias(f"m{i}") for i, x in enumerate(spaced)]))
+
+
 def _shared_bands(lines: DataFrame) -> DataFrame:
     """`band`, `own` (the key and sketch of a line) and `first` (those of the band's smallest key) for all
-    bands with several lines."""
-    # Multiplied by an odd number, modulo 2**32, the hashes of the shingles come in another order.
-    odd = [2 * Random(i).getrandbits(30) + 1 for i in range(BANDS * ROWS)]
-    orders = [F.min(F.shiftright((F.col("shingle") * F.lit(m)).bitwiseAND(F.lit(2**32 - 1)), 1).cast("int")).alias(f"m{i}")
-              for i, m in enumerate(odd)]
-    signatures = (
-        lines.select("key", F.explode(_pieces(F.col("line"))).alias("piece"))
-        .select("key", "piece", F.explode(_starts(F.col("piece"))).alias("start"))
-        .select("key", F.hash(F.substring("piece", F.col("start"), F.lit(SHINGLE))).cast("bigint").bitwiseAND(
-            F.lit(2**32 - 1)).alias("shingle"))
-        .groupBy("key").agg(*orders))
+    bands with several lines. Most bands have one line, so sketches are only added to the others."""
+    spark = lines.sparkSession
+    signatures = materialize(spark, _signatures(lines), "signatures")
+    band_hashes = F.array(*[F.xxhash64(F.lit(i), *[f"m{r}" for r in band]) for i, band in enumerate(BANDS)])
+    same = Window.partitionBy("band")
+    shared = materialize(spark, signatures.select("key", F.explode(band_hashes).alias("band")).withColumns(
+        {"first": F.min("key").over(same), "last": F.max("key").over(same)}).where("first <> last").select("band", "key"), "shared-keys")
     sketch = [sum((F.shiftleft(F.shiftright(f"m{16 * part + i}", 8).bitwiseAND(F.lit(15)).cast("bigint"), 4 * i)
                    for i in range(1, 16)), F.shiftright(f"m{16 * part}", 8).bitwiseAND(F.lit(15)).cast("bigint")).alias(f"s{part}")
-              for part in range(SKETCHED // 16)]
-    bands = signatures.select(F.struct("key", *sketch).alias("own"), F.explode(F.array(*[
-        F.xxhash64(F.lit(i), *[f"m{ROWS * i + r}" for r in range(ROWS)]) for i in range(BANDS)])).alias("band"))
-    same = Window.partitionBy("band")
-    return bands.withColumns({"first": F.min("own").over(same), "last": F.max("own.key").over(same)}).where(
-        "first.key <> last").drop("last")
+              for part in range(HASHES // 16)]
+    out = materialize(spark, shared.join(signatures.select("key", *sketch), "key").select(
+        "band", F.struct("key", *[f"s{part}" for part in range(HASHES // 16)]).alias("own")).withColumn("first", F.min("own").over(same)), "shared-bands")
+    discard(signatures, shared)
+    return out
 
 
 def _apart(shared: DataFrame, groups: DataFrame, similarity: float, full: bool) -> DataFrame:
@@ -119,31 +128,38 @@ def _apart(shared: DataFrame, groups: DataFrame, similarity: float, full: bool)
     if not full:
         many = many.where("y_group = main").groupBy("band", "y_group").agg(
             F.min(F.struct(F.xxhash64("y.key", "band"), "y")).alias("m")).select("band", "m.y", "y_group")
-    return few.join(many, "band").where("x_group <> y_group").where(_may_be_similar("x", "y", similarity)).select(
-        F.least("x.key", "y.key").alias("a"), F.greatest("x.key", "y.key").alias("b")).distinct()
+    pairs = materialize(shared.sparkSession, few.join(many, "band").where("x_group <> y_group").where(
+        _may_be_similar("x", "y", similarity)).select(
+        F.least("x.key", "y.key").alias("a"), F.greatest("x.key", "y.key").alias("b")).distinct(), "line-pairs")
+    discard(rows)
+    return pairs
 
 
 def _linked(pairs: DataFrame, lines: DataFrame, similarity: float) -> DataFrame:
-    """The pairs (a, b) of similar lines."""
+    """Those of the written `pairs` (a, b) whose lines are similar."""
     spark = lines.sparkSession
-    pairs = materialize(spark, pairs, "line-pairs")
     wanted = materialize(spark, pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct(), "compared-lines")
     sets = materialize(spark, lines.join(broadcast_if_small(wanted), "key", "left_semi").dropDuplicates(["key"]).select(
         "key", shingles(F.col("line")).alias("shingles")), "line-shingles")
     a, b = (sets.select(F.col("key").alias(c), F.col("shingles").alias(f"{c}_shingles")) for c in "ab")
     shared = F.size(F.array_intersect("a_shingles", "b_shingles"))
-    return materialize(spark, pairs.join(a, "a").join(b, "b").where(
+    links = materialize(spark, pairs.join(a, "a").join(b, "b").where(
         shared >= similarity * (F.size("a_shingles") + F.size("b_shingles") - shared)).select("a", "b"), "line-links")
+    discard(pairs, wanted, sets)
+    return links
 
 
 def similar_lines(lines: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """Links (a, b) between the keys of similar lines, in which all similar lines that share a band are
     connected."""
-    shared = materialize(lines.sparkSession, _shared_bands(lines), "shared-bands")
-    links = _linked(shared.where("own.key <> first.key").where(_may_be_similar("first", "own", similarity)).select(
-        F.col("first.key").alias("a"), F.col("own.key").alias("b")).distinct(), lines, similarity)
+    shared = _shared_bands(lines)
+    stars = materialize(lines.sparkSession, shared.where("own.key <> first.key").where(
+        _may_be_similar("first", "own", similarity)).select(
+        F.col("first.key").alias("a"), F.col("own.key").alias("b")).distinct(), "line-pairs")
+    links = _linked(stars, lines, similarity)
     for full in (False, True):
         links = links.union(_linked(_apart(shared, connected_components(links), similarity, full), lines, similarity))
+    discard(shared)
     return links
 
 
@@ -151,8 +167,9 @@ def repeated_lines(docs: DataFrame, similarity: float = SIMILARITY, id_col: str
     """`id`, `line_no`, `kept_id` and `kept_line_no` for each line to remove: the place of the line, and
     that of the similar line that stays."""
     lines = _lines(docs, id_col, text_col)
-    places = materialize(docs.sparkSession, lines.select("id", "line_no", "key"), "line-places")
-    groups = connected_components(similar_lines(lines, similarity))
+    with session_settings(docs.sparkSession, SHORT_LIVED_SHUFFLES):
+        places = materialize(docs.sparkSession, lines.select("id", "line_no", "key"), "line-places")
+        groups = connected_components(similar_lines(lines, similarity))
     grouped = places.join(groups, F.col("key") == F.col("node"), "left").select(
         "id", "line_no", F.coalesce("component", "key").alias("group"))
     kept = grouped.groupBy("group").agg(F.min(F.struct("id", "line_no")).alias("kept"), F.count("*").alias("n")).where("n > 1")
