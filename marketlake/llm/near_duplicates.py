@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from marketlake.llm.components import connected_components
 from marketlake.llm.joins import broadcast_if_small
-from marketlake.plans.workspace import materialize
+from marketlake.plans.workspace import SHORT_LIVED_SHUFFLES, discard, materialize, session_settings
 from marketlake.sources.tables import read_table
 
 WORDS = 5
@@ -32,10 +32,12 @@ WORDS = 5
 PERCENT = 75
 #: n-grams are counted in this many buckets to order them; the counts are all that is broadcast.
 BUCKETS = 1 << 18
-#: Sets that one task compares with a document at once.
-TREE_SETS = 1000
+#: n-grams of all sets that are compared together: 4 MB. A single larger set still makes a tree.
+TREE_GRAMS = 1 << 19
 #: Sets of a group that one outside it is compared with before it meets the whole group.
 MEETINGS = 8
+#: Texts that Python takes at once.
+BATCH_ROWS = 1000
 #: Texts are hashed together up to this size, which keeps the arrays in the processor's cache.
 _CHUNK_BYTES = 1 << 18
 
@@ -217,24 +219,33 @@ def _first_grams(docs: DataFrame, loads: np.ndarray) -> DataFrame:
     return _map_sets(docs, "gram bigint, set bigint, n int, place int", rows)
 
 
+def _pairs(shared: DataFrame, x: str, y: str) -> DataFrame:
+    """Distinct pairs (a, b) of the sets in the columns `x` and `y`, with `a` the smaller, and their sizes."""
+    x, y = F.struct(f"{x}.set", f"{x}.n"), F.struct(f"{y}.set", f"{y}.n")
+    return shared.select(F.least(x, y).alias("a"), F.greatest(x, y).alias("b")).select(
+        F.col("a.set").alias("a"), F.col("a.n").alias("a_n"), F.col("b.set").alias("b"), F.col("b.n").alias("b_n")).distinct()
+
+
 def _linked(pairs: DataFrame, docs: DataFrame, table: DataFrame, loads: np.ndarray) -> DataFrame:
-    """The pairs (a, b) of sets that link. Every `a` is looked up in a prefix tree of those it faces.
-    The n-grams are taken again from one document of each set."""
+    """Those of the written `pairs` whose sets link. Every `a` is looked up in a prefix tree of those it
+    faces. The n-grams are taken again from one document of each set."""
     spark = pairs.sparkSession
-    pairs = materialize(spark, pairs, "pairs")
-    # Sets that meet each other directly or through others make a block, and are sent there once. A
-    # block that is too large is split into the trees of each `a`.
-    nodes = connected_components(pairs)
-    sizes = nodes.groupBy("component").agg(F.count("*").alias("sets"))
-    trees = pairs.groupBy("a").agg(F.ceil(F.count("*") / TREE_SETS).alias("trees"))
-    faced = materialize(spark, pairs.join(trees, "a").join(nodes, F.col("a") == F.col("node")).join(sizes, "component").select(
-        F.when(F.col("sets") <= TREE_SETS, F.xxhash64("component")).otherwise(
-            F.xxhash64("a", F.pmod(F.xxhash64("b"), F.col("trees")))).alias("block"), "a", "b"), "faced")
+    # Pairs go to the block of the smallest set that `a` is compared with, so sets that all meet each other
+    # are sent there once. A block that is too large is split into the trees of each `a`.
+    smallest = pairs.groupBy(F.col("b").alias("node")).agg(F.min("a").alias("smallest"))
+    placed = materialize(spark, pairs.join(smallest, F.col("a") == F.col("node"), "left").withColumn(
+        "home", F.coalesce("smallest", "a")), "placed")
+    sizes = placed.select("home", "b", "b_n").distinct().groupBy("home").agg(F.sum("b_n").alias("grams"))
+    trees = pairs.groupBy("a").agg(F.ceil(F.sum("b_n") / TREE_GRAMS).alias("trees"))
+    faced = materialize(spark, placed.join(trees, "a").join(sizes, "home").select(
+        F.when(F.col("grams") <= TREE_GRAMS, F.xxhash64("home")).otherwise(
+            F.xxhash64("a", F.pmod(F.xxhash64("b"), F.col("trees")))).alias("block"), "a", "a_n", "b", "b_n"), "faced")
     faces = faced.groupBy("block", F.col("a").alias("set")).agg(F.collect_list("b").alias("faces"))
-    rows = faced.select("block", F.explode(F.array("a", "b")).alias("set")).distinct().join(faces, ["block", "set"], "left")
+    members = F.array(*[F.struct(F.col(c).alias("set"), F.col(f"{c}_n").alias("n")) for c in "ab"])
+    rows = faced.select("block", F.explode(members).alias("s")).select("block", "s.*").distinct().join(faces, ["block", "set"], "left")
     texts_of = table.groupBy("set").agg(F.coalesce(F.min("id"), F.min("row")).alias("row"))
     rows = materialize(spark, rows.join(texts_of, "set"), "blocks")
-    tasks = F.lit(1 + rows.count() // TREE_SETS)
+    tasks = F.lit(1 + (rows.agg(F.sum("n")).first()[0] or 0) // TREE_GRAMS)
     compared = materialize(spark, rows.select("row").distinct(), "compared")
 
     def with_grams(batches):
@@ -258,7 +269,9 @@ def _linked(pairs: DataFrame, docs: DataFrame, table: DataFrame, loads: np.ndarr
     texts = docs.join(broadcast_if_small(compared), "row", "left_semi").join(rows, "row")
     sets = _map_sets(texts, "block bigint, set bigint, faces array<bigint>, grams array<bigint>", with_grams)
     found = sets.groupBy(F.pmod(F.xxhash64("block"), tasks)).applyInPandas(compare, "a bigint, b bigint")
-    return materialize(spark, found, "links")
+    links = materialize(spark, found, "links")
+    discard(placed, faced, rows, compared)
+    return links
 
 
 def _can_link(x: str, y: str) -> Column:
@@ -285,8 +298,28 @@ def _apart(shared: DataFrame, groups: DataFrame, full: bool) -> DataFrame:
         turn = F.xxhash64("y.set", F.pmod("gram", F.lit(MEETINGS)))
         many = many.where("y_group = main").groupBy("gram", "y_group").agg(F.min(F.struct(turn, "y")).alias("m")).select(
             "gram", "m.y", "y_group")
-    return few.join(many, "gram").where("x_group <> y_group").where(_can_link("x", "y")).select(
-        F.least("x.set", "y.set").alias("a"), F.greatest("x.set", "y.set").alias("b")).distinct()
+    pairs = materialize(shared.sparkSession, _pairs(
+        few.join(many, "gram").where("x_group <> y_group").where(_can_link("x", "y")), "x", "y"), "apart")
+    discard(rows)
+    return pairs
+
+
+def _set_links(rows: DataFrame, table: DataFrame, loads: np.ndarray) -> DataFrame:
+    """Links (a, b) between sets that connect all similar ones."""
+    spark = rows.sparkSession
+    same_gram = Window.partitionBy("gram")
+    shared = materialize(spark, _first_grams(rows, loads).select("gram", F.struct("set", "n", "place").alias("own")).withColumns({
+        "first": F.min("own").over(same_gram), "last": F.max("own.set").over(same_gram),
+    }).where("first.set <> last").drop("last"), "shared-grams")
+    stars = materialize(spark, _pairs(shared.where("own.set <> first.set").where(_can_link("first", "own")), "first", "own"), "stars")
+    links = _linked(stars, rows, table, loads)
+    for full in (False, True):
+        apart = _apart(shared, connected_components(links), full)
+        rest = materialize(spark, apart.join(stars, ["a", "b"], "left_anti"), "pairs")
+        links = links.union(_linked(rest, rows, table, loads))
+        discard(apart, rest)
+    discard(shared, stars)
+    return links
 
 
 def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -301,21 +334,11 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.coalesce(text_col, F.lit("")).alias("text"))
     # What texts are found by again: the id, or a hash of the text where there is none.
     rows = rows.withColumn("row", F.coalesce("id", F.xxhash64("text")))
-    table = materialize(spark, _set_table(rows), "sets")
-    loads = _bucket_loads(table)
-    table = table.where("bucket IS NULL").drop("bucket")
-    same_gram = Window.partitionBy("gram")
-    shared = materialize(spark, _first_grams(rows, loads).select("gram", F.struct("set", "n", "place").alias("own")).withColumns({
-        "first": F.min("own").over(same_gram), "last": F.max("own.set").over(same_gram),
-    }).where("first.set <> last").drop("last"), "shared-grams")
-
-    stars = materialize(spark, shared.where("own.set <> first.set").where(_can_link("first", "own")).select(
-        F.col("first.set").alias("a"), F.col("own.set").alias("b")).distinct(), "stars")
-    links = _linked(stars, rows, table, loads)
-    for full in (False, True):
-        rest = _apart(shared, connected_components(links), full).join(stars, ["a", "b"], "left_anti")
-        links = links.union(_linked(rest, rows, table, loads))
-    groups = connected_components(links)
+    with session_settings(spark, SHORT_LIVED_SHUFFLES | {"spark.sql.execution.arrow.maxRecordsPerBatch": BATCH_ROWS}):
+        table = materialize(spark, _set_table(rows), "sets")
+        loads = _bucket_loads(table)
+        table = table.where("bucket IS NULL").drop("bucket")
+        groups = connected_components(_set_links(rows, table, loads))
 
     grouped = table.join(groups, F.col("set") == F.col("node"), "left").select(
         "id", "n", F.coalesce("component", "set").alias("group"))

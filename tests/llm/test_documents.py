@@ -63,10 +63,10 @@ def _near_docs(rng):
     return [(i, t, "s", 0, 0) for i, t in zip(ids, rows)]
 
 
-@pytest.mark.parametrize("tree_sets", [1000, 3])
-def test_near_duplicates_equal_all_pairs(spark, monkeypatch, tree_sets):
-    monkeypatch.setattr(near_duplicates, "TREE_SETS", tree_sets)
-    rows = _near_docs(random.Random(tree_sets))
+@pytest.mark.parametrize(("tree_grams", "seed"), [(near_duplicates.TREE_GRAMS, 1000), (200, 3)])
+def test_near_duplicates_equal_all_pairs(spark, monkeypatch, tree_grams, seed):
+    monkeypatch.setattr(near_duplicates, "TREE_GRAMS", tree_grams)
+    rows = _near_docs(random.Random(seed))
     lower = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
     sets = {}
     for i, text, *_ in rows:
@@ -112,6 +112,26 @@ def test_similar_lines_leave_one_of_each_component(spark):
     assert line_dedup.dedup_lines(docs.limit(0)).count() == 0
 
 
+def test_similar_lines_are_found_as_by_comparing_all(spark):
+    rng = random.Random(21)
+    lines = set()
+    for _ in range(250):  # made-up lines, each with a changed copy; many copies are just similar enough
+        words = _words(rng, rng.randint(8, 60))
+        copy = list(words)
+        for _ in range(rng.randint(1, max(1, len(words) // 12))):
+            copy[rng.randrange(len(copy))] = f"new\u00e9{rng.randint(0, 99)}"
+        lines |= {" ".join(words), " ".join(copy)}
+    lines = sorted(lines)
+    sets = [{x[i:i + 5] for i in range(len(x) - 4)} for x in lines]
+    links = [(i, j) for i in range(len(lines)) for j in range(i) if len(sets[i] & sets[j]) >= 0.8 * len(sets[i] | sets[j])]
+    assert len(links) > 100
+    want = _roots(range(len(lines)), links)
+    got = line_dedup.repeated_lines(spark.createDataFrame([(i, x, "s", 0, 0) for i, x in enumerate(lines)], DOCS)).collect()
+    found = {r.id: r.kept_id for r in got}
+    repeated = {i: root for i, root in want.items() if i != root}
+    assert found.items() <= repeated.items() and len(found) >= 0.99 * len(repeated)
+
+
 def test_lines_of_one_template_are_all_compared(spark):
     rng = random.Random(3)
     start = " ".join(_words(rng, 40))
