@@ -13,6 +13,7 @@ Everything is a DataFrame operation. Texts are not shuffled to find repeated lin
 
 from __future__ import annotations
 
+from functools import reduce
 from math import comb
 from random import Random
 
@@ -141,12 +142,23 @@ def _linked(pairs: DataFrame, lines: DataFrame, similarity: float) -> DataFrame:
     wanted = materialize(spark, pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct(), "compared-lines")
     sets = materialize(spark, lines.join(broadcast_if_small(wanted), "key", "left_semi").dropDuplicates(["key"]).select(
         "key", shingles(F.col("line")).alias("shingles")), "line-shingles")
+    # Sets of too different sizes can't be similar. Sizes are looked up first, as they are much smaller than the sets.
+    sizes = materialize(spark, sets.select("key", F.size("shingles").alias("n")), "line-sizes")
+    small = broadcast_if_small(sizes)
+    close = pairs
+    for c in "ab":
+        close = close.join(small.select(F.col("key").alias(c), F.col("n").alias(f"{c}_n")), c)
+    close = materialize(spark, close.where(F.least("a_n", "b_n") >= similarity * F.greatest("a_n", "b_n")), "close-pairs")
+    # The sets of `a` are shuffled once for each pair. Pairs are compared in turns, so that these copies never
+    # take much more space than the sets themselves.
+    sent, stored = close.agg(F.sum("a_n")).first()[0] or 0, sizes.agg(F.sum("n")).first()[0] or 1
+    turns = max(1, -(-sent // stored))
     a, b = (sets.select(F.col("key").alias(c), F.col("shingles").alias(f"{c}_shingles")) for c in "ab")
     shared = F.size(F.array_intersect("a_shingles", "b_shingles"))
-    links = materialize(spark, pairs.join(a, "a").join(b, "b").where(
-        shared >= similarity * (F.size("a_shingles") + F.size("b_shingles") - shared)).select("a", "b"), "line-links")
-    discard(pairs, wanted, sets)
-    return links
+    links = [materialize(spark, close.where(F.pmod(F.xxhash64("a", "b"), F.lit(turns)) == turn).join(a, "a").join(b, "b").where(
+        shared >= similarity * (F.col("a_n") + F.col("b_n") - shared)).select("a", "b"), "line-links") for turn in range(turns)]
+    discard(pairs, wanted, sets, sizes, close)
+    return reduce(DataFrame.union, links)
 
 
 def similar_lines(lines: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
