@@ -199,12 +199,15 @@ def dedup_lines(docs: DataFrame, similarity: float = SIMILARITY, id_col: str = "
     removed = repeated_lines(docs, similarity, id_col, text_col).groupBy(F.col("id").alias("r_id")).agg(
         F.collect_set("line_no").alias("r_lines"))
     kept = [c for c in docs.columns if c != removed_col]
-    text = F.when(F.col("r_lines").isNull(), F.col(text_col)).otherwise(F.array_join(
-        F.filter(F.split(text_col, "\n"), lambda _, i: ~F.array_contains("r_lines", i)), "\n"))
-    out = [text.alias(c) if c == text_col else F.col(c) for c in kept]
+    # In a column of its own, the input can have any names.
+    row = F.col("row")
+    text = F.when(F.col("r_lines").isNull(), row[text_col]).otherwise(F.array_join(
+        F.filter(F.split(row[text_col], "\n"), lambda _, i: ~F.array_contains("r_lines", i)), "\n"))
+    out = [(text if c == text_col else row[c]).alias(c) for c in kept]
     if removed_col:
         out.append(F.greatest(F.size("r_lines"), F.lit(0)).alias(removed_col))
-    return docs.select(*kept).join(removed.hint("shuffle_hash"), F.col(id_col) == F.col("r_id"), "left").select(*out)
+    return docs.select(F.struct(*kept).alias("row")).join(
+        removed.hint("shuffle_hash"), row[id_col] == F.col("r_id"), "left").select(*out)
 
 
 def unique_lines_job(spark: SparkSession, data_dir: str) -> DataFrame:

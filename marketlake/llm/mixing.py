@@ -84,13 +84,14 @@ def mix_sources(docs: DataFrame, weights: Mapping[str | None, float] | None = No
     rates = materialize(spark, source_rates(docs, weights, source_col, text_col)
                         .withColumn("draw", _cdf_table("rate")), "source-rates")
     kept = [c for c in docs.columns if c != copy_col]
-    drawn = docs.select(*kept).join(rates, F.col(source_col).eqNullSafe(F.col("mix_source"))).withColumn(
-        "_u", _uniform(seed, F.col(id_col), F.col(text_col)))
+    row = F.col("row")  # in a column of its own, the input can have any names
+    drawn = docs.select(F.struct(*kept).alias("row")).join(rates, row[source_col].eqNullSafe(F.col("mix_source"))).withColumn(
+        "_u", _uniform(seed, row[id_col], row[text_col]))
     copies = F.col("draw.first") + F.size(F.filter("draw.cdf", lambda p: p <= F.col("_u")))
     out = drawn.withColumn("_n", copies).where("_n > 0").select(
-        *kept, F.explode(F.sequence(F.lit(1), F.col("_n"))).alias("_copy"))
-    out = out.withColumn("_place", F.xxhash64(F.lit(seed + 1), id_col, text_col, "_copy"))
-    columns = [*kept, *([F.col("_copy").alias(copy_col)] if copy_col else [])]
+        "row", F.explode(F.sequence(F.lit(1), F.col("_n"))).alias("_copy"))
+    out = out.withColumn("_place", F.xxhash64(F.lit(seed + 1), row[id_col], row[text_col], "_copy"))
+    columns = [*[row[c].alias(c) for c in kept], *([F.col("_copy").alias(copy_col)] if copy_col else [])]
     return out.repartition("_place").sortWithinPartitions("_place").select(*columns)
 
 

@@ -206,11 +206,13 @@ def extract_text(pages: DataFrame, url_col: str = "url", html_col: str = "html",
 
     template = F.coalesce("t_template", F.array().cast("array<bigint>"))
     known = templates.select(F.col("host").alias("t_host"), F.col("template").alias("t_template"))
-    text = main_text(F.coalesce(F.col(html_col), F.lit("")), template)
-    return pages.join(known, url_host(F.col(url_col)) == F.col("t_host"), "left").select(*kept, text.alias("text"))
+    row = F.col("row")  # in a column of its own, the input can have any names
+    text = main_text(F.coalesce(row[html_col], F.lit("")), template)
+    return pages.select(F.struct("*").alias("row")).join(known, url_host(row[url_col]) == F.col("t_host"), "left").select(
+        *[row[c].alias(c) for c in kept], text.alias("text"))
 
 
 def page_text_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of every crawled page."""
-    return extract_text(read_table(spark, data_dir, "pages")).select(
+    return extract_text(read_table(spark, data_dir, "pages", ["page_id", "url", "html"])).select(
         "page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))

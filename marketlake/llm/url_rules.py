@@ -102,9 +102,10 @@ def judge_urls(pages: DataFrame, rules: DataFrame, url_col: str = "url", default
         .select(F.col("u").alias("judged"), "best.rule", "best.verdict")
     )
     kept = [c for c in pages.columns if c == url_col or c not in ("host", "path", "rule", "verdict")]
+    row = F.col("row")  # in a column of its own, the input can have any names
     return (
-        pages.select(*kept).join(best, F.col(url_col) == F.col("judged"), "left")
-        .select(*kept, url_host(F.col(url_col)).alias("host"), url_path(F.col(url_col)).alias("path"),
+        pages.select(F.struct(*kept).alias("row")).join(best, row[url_col] == F.col("judged"), "left")
+        .select(*[row[c].alias(c) for c in kept], url_host(row[url_col]).alias("host"), url_path(row[url_col]).alias("path"),
                 "rule", F.coalesce("verdict", F.lit(default)).alias("verdict"))
     )
 

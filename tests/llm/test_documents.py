@@ -12,7 +12,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from marketlake.llm import fingerprints, line_dedup, mixing, near_duplicates, page_text, warc
+from marketlake.llm import fingerprints, line_dedup, mixing, near_duplicates, page_text, url_rules, warc
 from marketlake.llm.components import connected_components
 from marketlake.plans.workspace import checkpoint_root
 
@@ -261,3 +261,19 @@ def test_copies_of_a_page_keep_their_text(spark):
     rows = [(i, f"http://h.com/{i}", PAGE.format(b)) for i, b in enumerate(bodies)]
     got = {r.page_id: r.text for r in page_text.extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
     assert got == {i: "Copied\n1" if i < 8 else "Plain copy" if i < 16 else f"Own text {i - 16}" for i in range(24)}
+
+
+def test_input_columns_may_have_any_name(spark):
+    names = ["r_id", "r_lines", "row", "draw", "rate", "mix_source", "_u", "_n", "_copy", "_place", "judged", "best", "t_host", "t_template"]
+    extra = {c: F.lit(i) for i, c in enumerate(names)}
+    docs = spark.createDataFrame([(1, "a line", "s", 0, 0), (2, "a line", "t", 0, 0)], DOCS).withColumns(extra)
+    pages = spark.createDataFrame([(1, "http://a.net/fr/x", "<p>text</p>")], "page_id long, url string, html string").withColumns(extra)
+    unique = line_dedup.dedup_lines(docs).collect()
+    assert {r.doc_id: r.text for r in unique} == {1: "a line", 2: ""}
+    [judged] = url_rules.judge_urls(pages, url_rules.rules_table(spark)).collect()
+    [extracted] = page_text.extract_text(pages).collect()
+    assert (judged.verdict, judged.rule, extracted.text) == ("block", "net/fr/", "text")
+    mixed = mixing.mix_sources(docs.unionByName(docs), seed=3).collect()
+    assert mixed
+    for r in [*unique, judged, extracted, *mixed]:
+        assert [r[c] for c in names] == list(range(len(names)))
