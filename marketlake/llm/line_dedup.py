@@ -8,15 +8,19 @@ and line number.
 Links are only needed between components. The lines of a band first meet one of them, then one of its
 largest component, and all that is still apart after that is compared pair by pair.
 
-Everything is a DataFrame operation. Texts are not shuffled to find repeated lines, only hashes are.
+Hashes are computed on Arrow batches, all else is a DataFrame operation. Only lines that share a band are
+shuffled as texts, once, to find their shingles.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import reduce
 from math import comb
 from random import Random
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -27,50 +31,111 @@ from marketlake.sources.tables import read_table
 
 #: Lines are similar from this Jaccard similarity of their shingles on.
 SIMILARITY = 0.8
-#: Hashes of a signature. A sketch keeps 4 bits of each, 16 in a number.
-HASHES = 32
-#: The hashes of each band: eight bands that share none, and four across these. At the similarity above they
-#: find 99.4 % of the pairs, at 0.9 all but one in 20,000. Lines with few common shingles seldom agree in 4.
-BANDS = [range(4 * i, 4 * i + 4) for i in range(8)] + [range(i, HASHES, 8) for i in range(4)]
-#: Characters of a shingle. One begins at every position, so a changed letter alters no more than 5.
+#: Hashes of each band, and bands of a line. At the similarity above they find 99.4 % of the pairs, at 0.9 all but
+#: one in 400,000. With fewer hashes to a band, lines of one language that only share common syllables would
+#: meet so often that their pairs outgrow the corpus.
+BAND_HASHES, BANDS = 6, 17
+#: Hashes of a signature.
+HASHES = BAND_HASHES * BANDS
+#: Numbers of a sketch. Each keeps 4 bits of 16 hashes.
+SKETCH = [f"s{part}" for part in range(HASHES // 16)]
+#: Characters of a shingle. One begins at every position, so a changed letter alters no more than 5. A line
+#: shorter than that is a shingle itself.
 SHINGLE = 5
-#: Lines are cut into pieces of 64 characters and the 4 that follow, as finding a position takes longer
-#: the further it is from the start. A line shorter than a shingle is one itself.
-PIECE = r"(?s)(?=(.{5,68}|^.{1,4}\z)).{1,64}"
-
-
-def _pieces(line: Column) -> Column:
-    return F.regexp_extract_all(line, F.lit(PIECE), F.lit(1))
-
-
-def _starts(piece: Column) -> Column:
-    return F.sequence(F.lit(1), F.greatest(F.length(piece) - (SHINGLE - 1), F.lit(1)))
+#: Lines whose hashes are computed together: few enough for the processor's cache.
+SLICE = 128
+#: Odd numbers. Multiplying by one brings all hashes of 32 bits into another order.
+_FACTORS = np.array([Random(i).getrandbits(32) | 1 for i in range(SHINGLE + HASHES)], np.uint32)
+
+
+def _shingle_hashes(lines: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of the shingles of all lines one after another, and where each line begins."""
+    texts = [line.decode("utf-8", "replace") for line in lines]
+    length = np.array([len(t) for t in texts])
+    gap = SHINGLE - 1
+    codes = np.frombuffer("".join(t + "\0" * gap for t in texts).encode("utf-32-le"), np.uint32)
+    n = len(codes) - gap
+    hashes = codes[:n] * _FACTORS[0]
+    for i in range(1, SHINGLE):
+        hashes += codes[i:n + i] * _FACTORS[i]
+    hashes ^= hashes >> np.uint32(15)
+    hashes *= _FACTORS[0]
+    hashes ^= hashes >> np.uint32(13)
+    count = np.maximum(length - gap, 1)
+    starts = np.cumsum(count) - count
+    # Shingles that run into the gap after a line are left out.
+    gaps = np.cumsum(length + gap) - length - gap - starts
+    return hashes[np.repeat(gaps, count) + np.arange(count.sum())], starts
+
+
+def _min_hashes(hashes: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """The smallest hashes of each line in `HASHES` orders, one row for each order."""
+    out = np.empty((HASHES, len(starts)), np.uint32)
+    ordered = np.empty_like(hashes)
+    for i in range(HASHES):
+        np.multiply(hashes, _FACTORS[SHINGLE + i], out=ordered)
+        np.minimum.reduceat(ordered, starts, out=out[i])
+    return out
 
 
-def shingles(line: Column) -> Column:
-    """The distinct hashes of a line's shingles."""
-    return F.array_distinct(F.flatten(F.transform(_pieces(line), lambda p: F.transform(
-        _starts(p), lambda i: F.hash(F.substring(p, i, F.lit(SHINGLE)))))))
+def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Keys of some different lines, their shingles' hashes, and where those of each line begin."""
+    for batch in batches:
+        keys, first = np.unique(batch.column("key").to_numpy(), return_index=True)
+        lines = batch.column("line").take(pa.array(first))
+        for i in range(0, len(keys), SLICE):
+            yield keys[i:i + SLICE], *_shingle_hashes(lines[i:i + SLICE].to_pylist())
+
+
+def _bands(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """`band` and `key` for every band of each line."""
+    for keys, hashes, starts in _slices(batches):
+        least = _min_hashes(hashes, starts).reshape(BANDS, BAND_HASHES, -1).astype(np.uint64)
+        band = np.repeat(np.arange(BANDS, dtype=np.uint64)[:, None], len(keys), axis=1)
+        for i in range(BAND_HASHES):
+            band = (band ^ least[:, i]) * np.uint64(0x9E3779B97F4A7C15)
+            band ^= band >> np.uint64(31)
+        yield pa.RecordBatch.from_arrays([pa.array(band.ravel().view(np.int64)), pa.array(np.tile(keys, BANDS))], ["band", "key"])
+
+
+def _described(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """`key`, the number `n` of different shingles, the sketch and the `shingles` of each line."""
+    for keys, hashes, starts in _slices(batches):
+        bits = (_min_hashes(hashes, starts)[:16 * len(SKETCH)] >> np.uint32(8)).astype(np.uint64) & np.uint64(15)
+        sketch = np.bitwise_or.reduce(bits.reshape(len(SKETCH), 16, -1) << np.arange(0, 64, 4, dtype=np.uint64)[:, None], axis=1)
+        line = np.repeat(np.arange(len(keys), dtype=np.uint64), np.diff(starts, append=len(hashes)))
+        sets = np.unique(line << np.uint64(32) | hashes)
+        ends = np.searchsorted(sets, np.arange(len(keys) + 1, dtype=np.uint64) << np.uint64(32)).astype(np.int32)
+        shingles = pa.ListArray.from_arrays(pa.array(ends), pa.array(sets.astype(np.uint32).view(np.int32)))
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(keys), pa.array(np.diff(ends)), *[pa.array(s.view(np.int64)) for s in sketch], shingles],
+            ["key", "n", *SKETCH, "shingles"])
 
 
 def _most_differing(similarity: float) -> int:
     """How many sketched hashes differ at most between similar lines, but for one pair in 100 million."""
     p = (1 - similarity) * 15 / 16
-    tail, n = 0.0, HASHES
-    while n > 0 and (tail := tail + comb(HASHES, n) * p**n * (1 - p)**(HASHES - n)) < 1e-8:
+    tail, n = 0.0, 16 * len(SKETCH)
+    while n > 0 and (tail := tail + comb(16 * len(SKETCH), n) * p**n * (1 - p)**(16 * len(SKETCH) - n)) < 1e-8:
         n -= 1
     return n
 
 
 def _may_be_similar(x: str, y: str, similarity: float) -> Column:
-    """Whether the sketches of two lines differ in few enough hashes."""
+    """Whether two lines have close enough numbers of shingles, and sketches that differ in few enough hashes."""
     differing = F.lit(0)
-    for part in range(HASHES // 16):
-        bits = F.col(f"{x}.s{part}").bitwiseXOR(F.col(f"{y}.s{part}"))
+    for part in SKETCH:
+        bits = F.col(f"{x}.{part}").bitwiseXOR(F.col(f"{y}.{part}"))
         for shift in (1, 2):
             bits = bits.bitwiseOR(F.shiftrightunsigned(bits, shift))
         differing = differing + F.bit_count(bits.bitwiseAND(F.lit(0x1111111111111111)))
-    return differing <= _most_differing(similarity)
+    return (F.least(f"{x}.n", f"{y}.n") >= similarity * F.greatest(f"{x}.n", f"{y}.n")) & (differing <= _most_differing(similarity))
+
+
+def _pairs(x: str, y: str) -> list[Column]:
+    """The keys `a` < `b` of two lines, and their numbers of shingles."""
+    return [f(f"{x}.key", f"{y}.key").alias(c) for f, c in ((F.least, "a"), (F.greatest, "b"))] + [
+        (F.col(f"{x}.n") + F.col(f"{y}.n")).alias("n")]
 
 
 def _lines(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
@@ -81,36 +146,22 @@ def _lines(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
         .where(F.btrim("line", F.lit(" \t\r\v\f")) != "").withColumn("key", F.xxhash64("line")))
 
 
-def _signatures(lines: DataFrame) -> DataFrame:
-    """`key` and the smallest hashes `m0`, `m1`, ... of the shingles of each different line, in as many orders."""
-    # A hash comes in another order when its bits are flipped by a number. These are evenly spaced, so that
-    # each order has its own smallest hash.
-    spaced = [(i * 2**32 // HASHES + Random(i).randrange(2**32 // HASHES)) - 2**31 for i in range(HASHES)]
-    # In UTF-32 the place of a character is known without reading those before it.
-    start = F.sequence(F.lit(1), F.greatest(F.length("code") - 4 * SHINGLE + 1, F.lit(1)), F.lit(4))
-    return (
-        lines.select("key", F.encode("line", "UTF-32").alias("code"))
-        .select("key", "code", F.explode(start).alias("start"))
-        .select("key", F.hash(F.substring(F.col("code"), F.col("start"), F.lit(4 * SHINGLE))).alias("shingle"))
-        .groupBy("key").agg(*[F.min(F.col("shingle").bitwiseXOR(F.lit(x))).alias(f"m{i}") for i, x in enumerate(spaced)]))
-
-
-def _shared_bands(lines: DataFrame) -> DataFrame:
-    """`band`, `own` (the key and sketch of a line) and `first` (those of the band's smallest key) for all
-    bands with several lines. Most bands have one line, so sketches are only added to the others."""
+def _shared_bands(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """`band`, `own` (the key, size and sketch of a line) and `first` (those of the band's smallest key) for all
+    bands with several lines; and these lines with their shingles. Most lines share no band."""
     spark = lines.sparkSession
-    signatures = materialize(spark, _signatures(lines), "signatures")
-    band_hashes = F.array(*[F.xxhash64(F.lit(i), *[f"m{r}" for r in band]) for i, band in enumerate(BANDS)])
+    texts = lines.select("key", F.col("line").cast("binary").alias("line"))
     same = Window.partitionBy("band")
-    shared = materialize(spark, signatures.select("key", F.explode(band_hashes).alias("band")).withColumns(
-        {"first": F.min("key").over(same), "last": F.max("key").over(same)}).where("first <> last").select("band", "key"), "shared-keys")
-    sketch = [sum((F.shiftleft(F.shiftright(f"m{16 * part + i}", 8).bitwiseAND(F.lit(15)).cast("bigint"), 4 * i)
-                   for i in range(1, 16)), F.shiftright(f"m{16 * part}", 8).bitwiseAND(F.lit(15)).cast("bigint")).alias(f"s{part}")
-              for part in range(HASHES // 16)]
-    out = materialize(spark, shared.join(signatures.select("key", *sketch), "key").select(
-        "band", F.struct("key", *[f"s{part}" for part in range(HASHES // 16)]).alias("own")).withColumn("first", F.min("own").over(same)), "shared-bands")
-    discard(signatures, shared)
-    return out
+    keys = materialize(spark, texts.mapInArrow(_bands, "band long, key long").withColumns(
+        {"first": F.min("key").over(same), "last": F.max("key").over(same)}).where("first <> last").select("band", "key").distinct(), "shared-keys")
+    wanted = materialize(spark, keys.select("key").distinct(), "compared-lines")
+    sketch = ", ".join(f"{s} long" for s in SKETCH)
+    sets = materialize(spark, texts.join(broadcast_if_small(wanted), "key", "left_semi").dropDuplicates(["key"]).mapInArrow(
+        _described, f"key long, n int, {sketch}, shingles array<int>"), "line-shingles")
+    shared = materialize(spark, keys.join(sets.select("key", F.struct("key", "n", *SKETCH).alias("own")), "key").select(
+        "band", "own").withColumn("first", F.min("own").over(same)), "shared-bands")
+    discard(keys, wanted)
+    return shared, sets
 
 
 def _apart(shared: DataFrame, groups: DataFrame, similarity: float, full: bool) -> DataFrame:
@@ -131,47 +182,37 @@ def _apart(shared: DataFrame, groups: DataFrame, similarity: float, full: bool)
             F.min(F.struct(F.xxhash64("y.key", "band"), "y")).alias("m")).select("band", "m.y", "y_group")
     pairs = materialize(shared.sparkSession, few.join(many, "band").where("x_group <> y_group").where(
         _may_be_similar("x", "y", similarity)).select(
-        F.least("x.key", "y.key").alias("a"), F.greatest("x.key", "y.key").alias("b")).distinct(), "line-pairs")
+        *_pairs("x", "y")).distinct(), "line-pairs")
     discard(rows)
     return pairs
 
 
-def _linked(pairs: DataFrame, lines: DataFrame, similarity: float) -> DataFrame:
-    """Those of the written `pairs` (a, b) whose lines are similar."""
-    spark = lines.sparkSession
-    wanted = materialize(spark, pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct(), "compared-lines")
-    sets = materialize(spark, lines.join(broadcast_if_small(wanted), "key", "left_semi").dropDuplicates(["key"]).select(
-        "key", shingles(F.col("line")).alias("shingles")), "line-shingles")
-    # Sets of too different sizes can't be similar. Sizes are looked up first, as they are much smaller than the sets.
-    sizes = materialize(spark, sets.select("key", F.size("shingles").alias("n")), "line-sizes")
-    small = broadcast_if_small(sizes)
-    close = pairs
-    for c in "ab":
-        close = close.join(small.select(F.col("key").alias(c), F.col("n").alias(f"{c}_n")), c)
-    close = materialize(spark, close.where(F.least("a_n", "b_n") >= similarity * F.greatest("a_n", "b_n")), "close-pairs")
+def _linked(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
+    """Those of the written `pairs` (a, b, and their shingles' number n) whose lines are similar."""
+    spark = sets.sparkSession
     # The sets of `a` are shuffled once for each pair. Pairs are compared in turns, so that these copies never
     # take much more space than the sets themselves.
-    sent, stored = close.agg(F.sum("a_n")).first()[0] or 0, sizes.agg(F.sum("n")).first()[0] or 1
-    turns = max(1, -(-sent // stored))
+    sent, stored = pairs.agg(F.sum("n")).first()[0] or 0, sets.agg(F.sum("n")).first()[0] or 1
+    turns = max(1, -(-sent // (2 * stored)))
     a, b = (sets.select(F.col("key").alias(c), F.col("shingles").alias(f"{c}_shingles")) for c in "ab")
-    shared = F.size(F.array_intersect("a_shingles", "b_shingles"))
-    links = [materialize(spark, close.where(F.pmod(F.xxhash64("a", "b"), F.lit(turns)) == turn).join(a, "a").join(b, "b").where(
-        shared >= similarity * (F.col("a_n") + F.col("b_n") - shared)).select("a", "b"), "line-links") for turn in range(turns)]
-    discard(pairs, wanted, sets, sizes, close)
+    # Similar if shared >= similarity * (n - shared), written so that the shared shingles are counted once.
+    enough = F.size(F.array_intersect("a_shingles", "b_shingles")) * (1 + similarity) >= similarity * F.col("n") - 1e-6
+    links = [materialize(spark, pairs.where(F.pmod(F.xxhash64("a", "b"), F.lit(turns)) == turn).join(a, "a").join(b, "b").where(
+        enough).select("a", "b"), "line-links") for turn in range(turns)]
+    discard(pairs)
     return reduce(DataFrame.union, links)
 
 
 def similar_lines(lines: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """Links (a, b) between the keys of similar lines, in which all similar lines that share a band are
     connected."""
-    shared = _shared_bands(lines)
+    shared, sets = _shared_bands(lines)
     stars = materialize(lines.sparkSession, shared.where("own.key <> first.key").where(
-        _may_be_similar("first", "own", similarity)).select(
-        F.col("first.key").alias("a"), F.col("own.key").alias("b")).distinct(), "line-pairs")
-    links = _linked(stars, lines, similarity)
+        _may_be_similar("first", "own", similarity)).select(*_pairs("first", "own")).distinct(), "line-pairs")
+    links = _linked(stars, sets, similarity)
     for full in (False, True):
-        links = links.union(_linked(_apart(shared, connected_components(links), similarity, full), lines, similarity))
-    discard(shared)
+        links = links.union(_linked(_apart(shared, connected_components(links), similarity, full), sets, similarity))
+    discard(shared, sets)
     return links
 
 

@@ -143,6 +143,21 @@ def test_lines_of_one_template_are_all_compared(spark):
     assert {r.doc_id for r in got} == set(range(0, 300, 2))
 
 
+def test_few_pairs_of_unlike_lines_of_one_language_are_compared(spark, monkeypatch):
+    rng = random.Random(8)
+    syllables = ["".join(rng.choices("abcdefghijklmnop", k=3)) for _ in range(40)]
+    lines = ["".join(rng.choices(syllables, k=900)) for _ in range(400)]  # made up; two share some 30 % of their shingles
+    compared, linked = [], line_dedup._linked
+
+    def counted(pairs, *args):
+        compared.append(pairs.count())
+        return linked(pairs, *args)
+
+    monkeypatch.setattr(line_dedup, "_linked", counted)
+    assert line_dedup.repeated_lines(spark.createDataFrame([(i, x, "s", 0, 0) for i, x in enumerate(lines)], DOCS)).count() == 0
+    assert sum(compared) < len(lines)
+
+
 def test_short_lines_with_one_changed_letter_are_similar(spark):
     rows = [(1, "The committee will meet again on Thursday to vote on the new budget", "s", 0, 0),
             (2, "The committee will meet again on Thursdey to vote on the new budget", "s", 0, 0),
