@@ -15,7 +15,7 @@ from pyspark.ml.evaluation import RegressionEvaluator
 from pyspark.sql import functions as F
 
 from marketlake.functions.dates import is_valid_mdy
-from marketlake.plans import interactions, medallion, recommend, sales_model, sales_reports, sequences
+from marketlake.plans import interactions, medallion, recommend, sales_model, sales_reports, sequences, workspace
 from marketlake.plans.workspace import lake_dir
 from marketlake.sources import lake
 from marketlake.sources.tables import read_sales, read_table
@@ -109,6 +109,27 @@ def test_scoring_several_models_at_once_matches_one_at_a_time(spark, data_dir):
         assert _rows(together.where(F.col("model") == name).drop("model")) == _rows(alone)
 
 
+def test_few_successors_are_scored_when_items_are_excluded(spark, monkeypatch):
+    n = {(a, lag, b): 1 + (b * 7 + a + lag) % 40 + (500 if b % 50 == a else 0) for a in (1, 2) for lag in (1, 2) for b in range(1000)}
+    counts = spark.createDataFrame([(*key, value) for key, value in n.items()], "item_id long, lag int, next_item_id long, n long")
+    popularity = spark.createDataFrame([(b, b + 1) for b in range(1000)], "item_id long, rank long")
+    tails = spark.createDataFrame([(7, 1, 1), (7, 2, 2), (8, 1, 5)], "user_id long, d int, item_id long")
+    seen = spark.createDataFrame([(7, 1), (7, 52), (8, 0)], "user_id long, item_id long")
+    written = {}
+
+    def materialize(session, df, name="staged"):
+        written[name] = workspace.materialize(session, df, name)
+        return written[name]
+
+    monkeypatch.setattr(recommend, "materialize", materialize)
+    got = recommend.recommend(tails, tails, counts, popularity, 5, 2, exclude=seen).collect()
+    scores = {b: 2 * n[1, 1, b] + n[2, 2, b] for b in range(1000) if b not in (1, 52)}
+    best = sorted(scores, key=lambda b: (-scores[b], b))[:5]
+    assert sorted((r.rank, r.item_id, r.score) for r in got if r.user_id == 7) == [(i + 1, b, scores[b]) for i, b in enumerate(best)]
+    assert sorted((r.rank, r.item_id, r.score) for r in got if r.user_id == 8) == [(i, i, 0) for i in range(1, 6)]
+    assert written["scores"].count() < 50
+
+
 def test_sequence_scoring_matches_numpy(spark, small_dir):
     ordinals = interactions.load_ordinals(spark, small_dir)
     got = recommend.sequence_model_scoring(ordinals, k=10).collect()
