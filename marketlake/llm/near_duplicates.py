@@ -6,6 +6,9 @@ one are compared. Comparisons run in a prefix tree: the sets that face a documen
 their common beginnings, overlaps with a beginning are counted once for all sets that have it, and a
 branch is left as soon as its remaining length can't reach the similarity.
 
+Pairs that differ too much are mostly found before their sets are read: a set has a few words of bits, one
+flipped by each n-gram, and two sets differ in at least as many n-grams as bits.
+
 Links are only needed between groups that are not connected yet. Documents are first compared with
 one representative of those they meet, then with a few more, and just what these links leave apart
 is compared in full. A group of copies therefore costs as many comparisons as it has members, not their square.
@@ -36,6 +39,8 @@ BUCKETS = 1 << 18
 TREE_GRAMS = 1 << 19
 #: Sets of a group that one outside it is compared with before it meets the whole group.
 MEETINGS = 8
+#: Numbers of 64 bits that tell roughly how much two sets differ.
+PARITIES = [f"p{i}" for i in range(8)]
 #: Texts that Python takes at once.
 BATCH_ROWS = 1000
 #: Texts are hashed together up to this size, which keeps the arrays in the processor's cache.
@@ -113,6 +118,13 @@ def _set_id(grams: np.ndarray) -> int:
     return int(_mix(total + np.uint64(len(grams))).view(np.int64)[0])
 
 
+def _parities(grams: np.ndarray) -> np.ndarray:
+    """Bits that are set if an odd number of n-grams falls on them. Each n-gram that only one of two sets has
+    changes one bit, so the sets differ in at least as many n-grams as bits."""
+    odd = np.bincount((grams & np.uint64(64 * len(PARITIES) - 1)).astype(np.int64), minlength=64 * len(PARITIES)) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
 def _bucket(grams: np.ndarray) -> np.ndarray:
     return (grams >> np.uint64(46)).astype(np.int64)
 
@@ -167,24 +179,28 @@ def _map_sets(docs: DataFrame, schema: str, rows) -> DataFrame:
 
 
 def _set_table(docs: DataFrame) -> DataFrame:
-    """`id`, `row`, `set` and `n` (its size) of each document, and in further rows, with a `bucket`, how
-    many n-grams `n` fall into it."""
-    names = ["id", "row", "set", "n", "bucket"]
+    """`id`, `row`, `set`, `n` (its size) and the parities of each document, and in further rows, with a
+    `bucket`, how many n-grams `n` fall into it."""
+    names = ["id", "row", "set", "n", "bucket", *PARITIES]
 
     def rows(batches):
         counts = np.zeros(BUCKETS, np.int64)
         for batch, sets in batches:
-            keys, sizes = [], []
+            keys, sizes, parities = [], [], []
             for s in sets:
                 keys.append(_set_id(s))
                 sizes.append(len(s))
+                parities.append(_parities(s))
                 np.add.at(counts, _bucket(s), 1)
-            yield pa.record_batch([batch.column("id"), batch.column("row"), pa.array(keys, pa.int64()), pa.array(sizes, pa.int64()), pa.nulls(len(keys), pa.int32())], names)
+            bits = np.array(parities, np.int64).reshape(-1, len(PARITIES))
+            yield pa.record_batch([
+                batch.column("id"), batch.column("row"), pa.array(keys, pa.int64()), pa.array(sizes, pa.int64()),
+                pa.nulls(len(keys), pa.int32()), *[pa.array(part) for part in bits.T]], names)
         used = np.flatnonzero(counts)
         none = pa.nulls(len(used), pa.int64())
-        yield pa.record_batch([none, none, none, pa.array(counts[used]), pa.array(used, pa.int32())], names)
+        yield pa.record_batch([none, none, none, pa.array(counts[used]), pa.array(used, pa.int32()), *[none] * len(PARITIES)], names)
 
-    return _map_sets(docs, "id bigint, row bigint, set bigint, n bigint, bucket int", rows)
+    return _map_sets(docs, f"id bigint, row bigint, set bigint, n bigint, bucket int, {', '.join(f'{p} bigint' for p in PARITIES)}", rows)
 
 
 def _bucket_loads(table: DataFrame) -> np.ndarray:
@@ -226,6 +242,14 @@ def _pairs(shared: DataFrame, x: str, y: str) -> DataFrame:
         F.col("a.set").alias("a"), F.col("a.n").alias("a_n"), F.col("b.set").alias("b"), F.col("b.n").alias("b_n")).distinct()
 
 
+def _close(pairs: DataFrame, parities: DataFrame) -> DataFrame:
+    """The `pairs` without those whose parities differ in more bits than linked sets may in n-grams."""
+    for side in "ab":
+        pairs = pairs.join(parities.select(F.col("set").alias(side), F.array(*PARITIES).alias(f"{side}_bits")), side)
+    differing = sum((F.bit_count(F.col("a_bits")[i].bitwiseXOR(F.col("b_bits")[i])) for i in range(len(PARITIES))), F.lit(0))
+    return pairs.where(differing * (100 + PERCENT) <= (100 - PERCENT) * (F.col("a_n") + F.col("b_n"))).select("a", "a_n", "b", "b_n")
+
+
 def _linked(pairs: DataFrame, docs: DataFrame, table: DataFrame, loads: np.ndarray) -> DataFrame:
     """Those of the written `pairs` whose sets link. Every `a` is looked up in a prefix tree of those it
     faces. The n-grams are taken again from one document of each set."""
@@ -308,17 +332,22 @@ def _set_links(rows: DataFrame, table: DataFrame, loads: np.ndarray) -> DataFram
     """Links (a, b) between sets that connect all similar ones."""
     spark = rows.sparkSession
     same_gram = Window.partitionBy("gram")
+    # Most shared n-grams only have two sets, which mostly can't link.
     shared = materialize(spark, _first_grams(rows, loads).select("gram", F.struct("set", "n", "place").alias("own")).withColumns({
-        "first": F.min("own").over(same_gram), "last": F.max("own.set").over(same_gram),
-    }).where("first.set <> last").drop("last"), "shared-grams")
-    stars = materialize(spark, _pairs(shared.where("own.set <> first.set").where(_can_link("first", "own")), "first", "own"), "stars")
+        "first": F.min("own").over(same_gram), "last": F.max("own").over(same_gram), "sets": F.count("*").over(same_gram),
+    }).where("first.set <> last.set").where((F.col("sets") > 2) | _can_link("first", "last")).drop("last", "sets"), "shared-grams")
+    parities = materialize(spark, table.select("set", *PARITIES).dropDuplicates(["set"]), "parities")
+    stars = _close(_pairs(shared.where("own.set <> first.set").where(_can_link("first", "own")), "first", "own"), parities)
+    # One comparison for each set connects most of a group. What it leaves apart follows.
+    stars = materialize(spark, stars.groupBy("b", "b_n").agg(F.min(F.struct("a", "a_n")).alias("least")).select(
+        "least.a", "least.a_n", "b", "b_n"), "stars")
     links = _linked(stars, rows, table, loads)
     for full in (False, True):
         apart = _apart(shared, connected_components(links), full)
-        rest = materialize(spark, apart.join(stars, ["a", "b"], "left_anti"), "pairs")
+        rest = materialize(spark, _close(apart.join(stars, ["a", "b"], "left_anti"), parities), "pairs")
         links = links.union(_linked(rest, rows, table, loads))
         discard(apart, rest)
-    discard(shared, stars)
+    discard(shared, stars, parities)
     return links
 
 

@@ -84,6 +84,22 @@ def test_near_duplicates_equal_all_pairs(spark, monkeypatch, tree_grams, seed):
     assert near_duplicates.near_duplicate_groups(docs.limit(0)).count() == 0
 
 
+def test_sets_of_unlike_documents_are_not_read(spark, monkeypatch):
+    compared, linked = [], near_duplicates._linked
+
+    def counted(pairs, *rest):
+        compared.append(pairs.count())
+        return linked(pairs, *rest)
+
+    monkeypatch.setattr(near_duplicates, "_linked", counted)
+    rng = random.Random(21)
+    parts = [" ".join(_words(rng, 100)) for _ in range(30)]  # each is in two documents, which share a third of their n-grams
+    rows = [(i, f"{parts[i - 1]} {parts[i]}", "s", 0, 0) for i in range(30)]
+    got = near_duplicates.near_duplicate_groups(spark.createDataFrame(rows, DOCS)).collect()
+    assert all(r.component_id == r.doc_id for r in got)
+    assert sum(compared) == 0
+
+
 def test_near_copies_without_an_id_link(spark):
     rng = random.Random(12)
     rows = []
