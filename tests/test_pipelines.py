@@ -210,6 +210,11 @@ def test_strict_date_validation_fails_on_bad_dates(spark, data_dir):
     assert sales_reports.date_validation(good, strict=True).count() == 0
 
 
+def test_kept_lines_hold_each_value_once(spark, data_dir):
+    kept = medallion.kept_lines(read_sales(spark, data_dir)).schema["kept"].dataType.names
+    assert [c for c in kept if c.startswith("raw_")] == ["raw_order_date", "raw_ship_date"]
+
+
 def test_medallion_refresh_is_idempotent(spark, data_dir, tmp_path):
     root = str(tmp_path / "lake")
     sales = read_sales(spark, data_dir)
