@@ -6,6 +6,7 @@ from __future__ import annotations
 
 import math
 import os
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -109,6 +110,18 @@ def test_scoring_several_models_at_once_matches_one_at_a_time(spark, data_dir):
         assert _rows(together.where(F.col("model") == name).drop("model")) == _rows(alone)
 
 
+def test_events_are_shuffled_once_to_pair_them(spark, monkeypatch):
+    monkeypatch.setattr(recommend, "HISTORY_BLOCK", 5)  # histories are longer than a block
+    histories = {user: [(user * 7 + i * i) % 5 for i in range(n)] for user, n in enumerate([1, 2, 4, 5, 6, 7, 10, 23])}
+    events = spark.createDataFrame([(u, i, item) for u, items in histories.items() for i, item in enumerate(items)],
+                                   "user_id long, seq_no long, item_id long")
+    want = Counter((a, lag, b) for items in histories.values() for lag in (1, 2, 3) for a, b in zip(items, items[lag:]))
+    counts = recommend.transition_counts(events, 3)
+    assert {(r.item_id, r.lag, r.next_item_id): r.n for r in counts.collect()} == want
+    plan = recommend.transition_counts(events, 3)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 2  # events, then their pairs
+
+
 def test_few_successors_are_scored_when_items_are_excluded(spark, monkeypatch):
     n = {(a, lag, b): 1 + (b * 7 + a + lag) % 40 + (500 if b % 50 == a else 0) for a in (1, 2) for lag in (1, 2) for b in range(1000)}
     counts = spark.createDataFrame([(*key, value) for key, value in n.items()], "item_id long, lag int, next_item_id long, n long")
