@@ -45,3 +45,14 @@ def connected_components(links: DataFrame) -> DataFrame:
         discard(last)
     return links.select(F.col("a").alias("node"), F.col("b").alias("component")).union(
         links.select("b", "b").distinct())
+
+
+def add_links(groups: DataFrame, links: DataFrame) -> DataFrame:
+    """The written `groups` (as from `connected_components`) with more `links` (a, b). Of these, one is kept between
+    any two components, so members of a large one cost nothing more."""
+    for end in "ab":
+        links = links.join(groups.select(F.col("node").alias(end), F.col("component").alias(f"{end}_group")), end, "left")
+    merged = connected_components(links.select(F.coalesce("a_group", "a").alias("a"), F.coalesce("b_group", "b").alias("b")))
+    merged = merged.select(F.col("node").alias("old"), F.col("component").alias("new"))
+    return groups.join(merged, F.col("component") == F.col("old"), "full").select(
+        F.coalesce("node", "old").alias("node"), F.coalesce("new", "component").alias("component"))

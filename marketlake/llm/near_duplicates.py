@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from marketlake.llm.components import connected_components
+from marketlake.llm.components import add_links, connected_components
 from marketlake.llm.joins import broadcast_if_small
 from marketlake.plans.workspace import SHORT_LIVED_SHUFFLES, discard, materialize, session_settings
 from marketlake.sources.tables import read_table
@@ -328,27 +328,39 @@ def _apart(shared: DataFrame, groups: DataFrame, full: bool) -> DataFrame:
     return pairs
 
 
-def _set_links(rows: DataFrame, table: DataFrame, loads: np.ndarray) -> DataFrame:
-    """Links (a, b) between sets that connect all similar ones."""
+def _between(pairs: DataFrame, groups: DataFrame) -> DataFrame:
+    """The `pairs` of sets that are in different groups."""
+    for side in "ab":
+        pairs = pairs.join(groups.select(F.col("node").alias(side), F.col("component").alias(f"{side}_group")), side, "left")
+    return pairs.where(F.coalesce("a_group", "a") != F.coalesce("b_group", "b")).select("a", "a_n", "b", "b_n")
+
+
+def _set_groups(rows: DataFrame, table: DataFrame, loads: np.ndarray) -> DataFrame:
+    """`node` and `component` of the sets that are linked with others."""
     spark = rows.sparkSession
     same_gram = Window.partitionBy("gram")
     # Most shared n-grams only have two sets, which mostly can't link.
     shared = materialize(spark, _first_grams(rows, loads).select("gram", F.struct("set", "n", "place").alias("own")).withColumns({
         "first": F.min("own").over(same_gram), "last": F.max("own").over(same_gram), "sets": F.count("*").over(same_gram),
-    }).where("first.set <> last.set").where((F.col("sets") > 2) | _can_link("first", "last")).drop("last", "sets"), "shared-grams")
+    }).where("first.set <> last.set").where((F.col("sets") > 2) | _can_link("first", "last")).drop("last"), "shared-grams")
     parities = materialize(spark, table.select("set", *PARITIES).dropDuplicates(["set"]), "parities")
-    stars = _close(_pairs(shared.where("own.set <> first.set").where(_can_link("first", "own")), "first", "own"), parities)
+    near = materialize(spark, _close(_pairs(
+        shared.where("own.set <> first.set").where(_can_link("first", "own")), "first", "own"), parities), "near")
     # One comparison for each set connects most of a group. What it leaves apart follows.
-    stars = materialize(spark, stars.groupBy("b", "b_n").agg(F.min(F.struct("a", "a_n")).alias("least")).select(
+    stars = materialize(spark, near.groupBy("b", "b_n").agg(F.min(F.struct("a", "a_n")).alias("least")).select(
         "least.a", "least.a_n", "b", "b_n"), "stars")
-    links = _linked(stars, rows, table, loads)
+    groups = materialize(spark, connected_components(_linked(stars, rows, table, loads)), "groups")
     for full in (False, True):
-        apart = _apart(shared, connected_components(links), full)
-        rest = materialize(spark, _close(apart.join(stars, ["a", "b"], "left_anti"), parities), "pairs")
-        links = links.union(_linked(rest, rows, table, loads))
-        discard(apart, rest)
-    discard(shared, stars, parities)
-    return links
+        # The only pair of an n-gram with two sets is among the near ones if it can link.
+        apart = _apart(shared.where("sets > 2"), groups, full)
+        pairs = _close(apart.join(stars, ["a", "b"], "left_anti"), parities)
+        if full:
+            pairs = pairs.union(_between(near.join(stars, ["a", "b"], "left_anti").select(*pairs.columns), groups)).distinct()
+        rest = materialize(spark, pairs, "pairs")
+        last, groups = groups, materialize(spark, add_links(groups, _linked(rest, rows, table, loads)), "groups")
+        discard(apart, rest, last)
+    discard(shared, near, stars, parities)
+    return groups
 
 
 def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -367,7 +379,7 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
         table = materialize(spark, _set_table(rows), "sets")
         loads = _bucket_loads(table)
         table = table.where("bucket IS NULL").drop("bucket")
-        groups = connected_components(_set_links(rows, table, loads))
+        groups = _set_groups(rows, table, loads)
 
     grouped = table.join(groups, F.col("set") == F.col("node"), "left").select(
         "id", "n", F.coalesce("component", "set").alias("group"))

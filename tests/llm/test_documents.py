@@ -12,9 +12,9 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from marketlake.llm import fingerprints, line_dedup, mixing, near_duplicates, page_text, url_rules, warc
-from marketlake.llm.components import connected_components
-from marketlake.plans.workspace import checkpoint_root
+from marketlake.llm import components, fingerprints, line_dedup, mixing, near_duplicates, page_text, url_rules, warc
+from marketlake.llm.components import add_links, connected_components
+from marketlake.plans.workspace import checkpoint_root, materialize
 
 DOCS = "doc_id long, text string, source string, id long, copy_no long"
 
@@ -47,6 +47,30 @@ def test_components_of_chains_stars_and_repeated_links(spark):
     assert connected_components(spark.createDataFrame([], "a long, b long")).count() == 0
 
 
+def test_links_added_to_components(spark):
+    rng = random.Random(5)
+    first, more = ([(rng.randint(0, 300), rng.randint(0, 300)) for _ in range(90)] for _ in range(2))
+    first, more = [(a, b) for a, b in first if a != b], [(a, b) for a, b in more if a != b]
+    tables = [spark.createDataFrame(links, "a long, b long") for links in (first, more, first + more)]
+    groups = materialize(spark, connected_components(tables[0]))
+    assert sorted(add_links(groups, tables[1]).collect()) == sorted(connected_components(tables[2]).collect())
+    assert sorted(add_links(groups, tables[1].limit(0)).collect()) == sorted(groups.collect())
+
+
+def test_links_into_a_large_group_are_joined_once(spark, monkeypatch):
+    joined, plain = [], components.connected_components
+
+    def counted(links):
+        joined.append(links.where("a <> b").distinct().count())
+        return plain(links)
+
+    monkeypatch.setattr(components, "connected_components", counted)
+    groups = materialize(spark, plain(spark.createDataFrame([(0, i) for i in range(1, 500)], "a long, b long")))
+    links = spark.createDataFrame([(i, i % 97 + 1) for i in range(500)] + [(i, 1000) for i in range(500)], "a long, b long")
+    assert {r.component for r in add_links(groups, links).collect()} == {0}
+    assert joined == [1]
+
+
 def _near_docs(rng):
     """Clusters of copies with a few words changed, common passages and odd rows."""
     rows, passage = [], _words(rng, 60)
