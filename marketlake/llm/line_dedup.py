@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from marketlake.llm.components import connected_components
+from marketlake.llm.components import add_links, connected_components
 from marketlake.llm.joins import broadcast_if_small
 from marketlake.plans.workspace import SHORT_LIVED_SHUFFLES, discard, materialize, session_settings
 from marketlake.sources.tables import read_table
@@ -147,8 +147,8 @@ def _lines(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
 
 
 def _shared_bands(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """`band`, `own` (the key, size and sketch of a line) and `first` (those of the band's smallest key) for all
-    bands with several lines; and these lines with their shingles. Most lines share no band."""
+    """`band`, `own` (the key, size and sketch of a line), `first` (those of the band's smallest key) and `lines` (how
+    many the band has) for all bands with several lines; and these lines with their shingles. Most lines share no band."""
     spark = lines.sparkSession
     texts = lines.select("key", F.col("line").cast("binary").alias("line"))
     same = Window.partitionBy("band")
@@ -159,7 +159,7 @@ def _shared_bands(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     sets = materialize(spark, texts.join(broadcast_if_small(wanted), "key", "left_semi").dropDuplicates(["key"]).mapInArrow(
         _described, f"key long, n int, {sketch}, shingles array<int>"), "line-shingles")
     shared = materialize(spark, keys.join(sets.select("key", F.struct("key", "n", *SKETCH).alias("own")), "key").select(
-        "band", "own").withColumn("first", F.min("own").over(same)), "shared-bands")
+        "band", "own").withColumns({"first": F.min("own").over(same), "lines": F.count("*").over(same)}), "shared-bands")
     discard(keys, wanted)
     return shared, sets
 
@@ -204,16 +204,20 @@ def _linked(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
 
 
 def similar_lines(lines: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
-    """Links (a, b) between the keys of similar lines, in which all similar lines that share a band are
-    connected."""
+    """`node` and `component` for the keys of lines that are similar to others. All similar lines that share a
+    band are in one component."""
+    spark = lines.sparkSession
     shared, sets = _shared_bands(lines)
-    stars = materialize(lines.sparkSession, shared.where("own.key <> first.key").where(
+    stars = materialize(spark, shared.where("own.key <> first.key").where(
         _may_be_similar("first", "own", similarity)).select(*_pairs("first", "own")).distinct(), "line-pairs")
-    links = _linked(stars, sets, similarity)
+    groups = materialize(spark, connected_components(_linked(stars, sets, similarity)), "line-groups")
     for full in (False, True):
-        links = links.union(_linked(_apart(shared, connected_components(links), similarity, full), sets, similarity))
+        # The two lines of a smaller band have met.
+        links = _linked(_apart(shared.where("lines > 2"), groups, similarity, full), sets, similarity)
+        last, groups = groups, materialize(spark, add_links(groups, links), "line-groups")
+        discard(last)
     discard(shared, sets)
-    return links
+    return groups
 
 
 def repeated_lines(docs: DataFrame, similarity: float = SIMILARITY, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -222,7 +226,7 @@ def repeated_lines(docs: DataFrame, similarity: float = SIMILARITY, id_col: str
     lines = _lines(docs, id_col, text_col)
     with session_settings(docs.sparkSession, SHORT_LIVED_SHUFFLES):
         places = materialize(docs.sparkSession, lines.select("id", "line_no", "key"), "line-places")
-        groups = connected_components(similar_lines(lines, similarity))
+        groups = similar_lines(lines, similarity)
     grouped = places.join(groups, F.col("key") == F.col("node"), "left").select(
         "id", "line_no", F.coalesce("component", "key").alias("group"))
     kept = grouped.groupBy("group").agg(F.min(F.struct("id", "line_no")).alias("kept"), F.count("*").alias("n")).where("n > 1")
