@@ -32,7 +32,9 @@ def _rows(df):
 
 @pytest.fixture(scope="module")
 def gold(spark, data_dir):
-    return sales_model.positive_gold(sales_model.load_gold(spark, data_dir)[0]).persist()
+    rows = sales_model.positive_gold(sales_model.load_gold(spark, data_dir)[0]).persist()
+    yield rows
+    rows.unpersist()
 
 
 def test_sales_split_is_repeatable_and_near_twenty_percent(gold):

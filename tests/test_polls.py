@@ -108,6 +108,7 @@ def test_batches_order_and_restart_do_not_matter(spark, small_dir, tmp_path, mod
              "mixed": [given[4:7], [given[0], given[7]], given[1:4]]}[order]
 
     source, out = str(tmp_path / "polls"), str(tmp_path / "out")
+    cached = spark.sparkContext._jsc.getPersistentRDDs().size()
     counts, popularity = (spark.read.parquet(_saved(spark, df, f"{tmp_path}/{name}")) for name, df in (
         ("counts", transition_counts(load_ordinals(spark, small_dir))), ("popular", item_popularity(load_ordinals(spark, small_dir)))))
     catalog = read_table(spark, small_dir, "catalog")
@@ -119,6 +120,7 @@ def test_batches_order_and_restart_do_not_matter(spark, small_dir, tmp_path, mod
     assert _rows(polls.poll_recommendations(spark, out)) == recs
     assert _rows(polls.monitor_series(spark, out)) == series
     assert {r[3] for r in series if r[0] == "users"} == {2, 3}
+    assert spark.sparkContext._jsc.getPersistentRDDs().size() == cached
 
 
 def _saved(spark, df, path):
